@@ -269,3 +269,136 @@ def append_audit_log(spark, tables_dir):
     audit.append_audit_log(_t(spark, tables_dir, "export_audit"), export_loc, "export")
     audit.append_audit_log(_t(spark, tables_dir, "import_audit"), import_loc, "import")
     return audit.read_audit_log(spark, export_loc, "export")
+
+
+# Saved manifests, round trip.
+
+def write_read_manifests(spark, tables_dir):
+    """Save readable manifests in the partitioned layout and load them back."""
+    from libvault.session import scratch_path
+    from libvault.sources.manifests import manifest_rows, read_manifests, write_manifests
+    path = scratch_path(spark, "manifests")
+    write_manifests(_t(spark, tables_dir, "backup_manifests"), path)
+    return manifest_rows(read_manifests(spark, path))
+
+
+# Pipelines.
+
+def restore_snapshot(spark, tables_dir):
+    """Install requests for every restore request; IMPORT rows go to a new import log."""
+    from libvault.plans.restore import restore_snapshot as run
+    from libvault.session import scratch_path
+    return run(_t(spark, tables_dir, "restore_requests"), _t(spark, tables_dir, "backup_manifests"),
+               _t(spark, tables_dir, "compute_clusters"),
+               polls=_t(spark, tables_dir, "install_polls"),
+               baselines=_t(spark, tables_dir, "poll_baselines"),
+               import_log=scratch_path(spark, "import_log"))
+
+
+def install_from_specs(spark, tables_dir):
+    """Install requests for every hand-written list; IMPORT rows go to a new import log."""
+    from libvault.plans.restore import install_from_specs as run
+    from libvault.session import scratch_path
+    return run(_t(spark, tables_dir, "manual_specs"), _t(spark, tables_dir, "compute_clusters"),
+               polls=_t(spark, tables_dir, "install_polls"),
+               baselines=_t(spark, tables_dir, "poll_baselines"),
+               import_log=scratch_path(spark, "import_log"))
+
+
+def export_plan_only(spark, tables_dir):
+    """Export for the newest run date without moving bytes: outcomes follow the listing."""
+    from libvault.plans.export import export_snapshot as run
+    return run(_t(spark, tables_dir, "compute_clusters"), _t(spark, tables_dir, "library_status_docs"),
+               _t(spark, tables_dir, "storage_objects"))
+
+
+def export_events(spark, tables_dir, run_date: str = "2026-11-30"):
+    """The ordered audit messages of an export of every listed cluster."""
+    from libvault.operators.common import with_sequence
+    from libvault.operators.events import ORDER, export_events as events
+    from libvault.plans.export import choose_clusters, documents_for_run
+    from libvault.plans.export import export_snapshot as run
+    from libvault.functions.paths import cluster_dir
+    from libvault.sources.status_docs import flatten_statuses
+    from pyspark.sql import functions as F
+    clusters = _t(spark, tables_dir, "compute_clusters")
+    docs = _t(spark, tables_dir, "library_status_docs")
+    result = run(clusters, docs, _t(spark, tables_dir, "storage_objects"), run_date=run_date)
+    chosen = (choose_clusters(clusters, None)
+              .withColumn("cluster_dir", cluster_dir(F.col("cluster_name")))
+              .withColumn("run_date_text", F.lit(run_date)))
+    run_docs = documents_for_run(docs, chosen, run_date)
+    entries = flatten_statuses(run_docs.select("cluster_id", "payload"))
+    ev = events(chosen, run_docs.select("cluster_id", "payload"), entries,
+                result.withColumn("error", F.when(F.col("outcome") == "failed",
+                                                  F.lit("source not found"))), BACKUP_ROOT)
+    return with_sequence(ev, ORDER).select("seq", "message")
+
+
+def import_events(spark, tables_dir):
+    """The ordered audit messages of all restore and manual install runs."""
+    from pyspark.sql import functions as F
+    from libvault.operators.common import with_sequence
+    from libvault.operators.events import ORDER, import_events as events
+    requests = _t(spark, tables_dir, "restore_requests")
+    manifests = _t(spark, tables_dir, "backup_manifests")
+    clusters = _t(spark, tables_dir, "compute_clusters")
+    specs = _t(spark, tables_dir, "manual_specs")
+    polls = _t(spark, tables_dir, "install_polls")
+    baselines = _t(spark, tables_dir, "poll_baselines")
+    st = restore.restore_requests_status(requests, manifests, clusters).filter(F.col("status") == "ok")
+    who_r = st.select("request_id", F.lit("restore").alias("kind"), "source_cluster",
+                      "target_cluster", F.col("snapshot_date").alias("import_date"), "manifest_path")
+    manual = restore.build_install_requests(specs, clusters).select(
+        "request_id", F.lit("manual").alias("kind"), F.lit(None).cast("string").alias("source_cluster"),
+        "target_cluster", F.lit(None).cast("date").alias("import_date"),
+        F.lit(None).cast("string").alias("manifest_path"))
+    who = who_r.unionByName(manual)
+    plan = restore.plan_restore(manifests, BACKUP_ROOT, keep_paths=True).join(
+        who_r.select("request_id", "manifest_path"), "manifest_path")
+    prog_rows = progress.install_progress(polls, baselines)
+    completion = progress.install_completion(polls, baselines).select("rollout_id", "completed_at")
+    ev = events(who.drop("manifest_path"), plan, prog_rows, completion)
+    return with_sequence(ev, ORDER).select("seq", F.col("o_group").alias("request_id"),
+                                           "source_cluster", "target_cluster", "message")
+
+
+# Streams.
+
+def _stream_paths(spark, name):
+    from libvault.session import scratch_path
+    base = scratch_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_install_progress(spark, tables_dir):
+    """Per-rollout install completion, computed by a stream over the polls."""
+    from libvault.sources.tables import stream_table
+    from libvault.streaming.progress import run_progress_stream
+    out, ck = _stream_paths(spark, "install_progress_stream")
+    return run_progress_stream(spark, stream_table(spark, tables_dir, "install_polls"),
+                               _t(spark, tables_dir, "poll_baselines"), out, ck)
+
+
+def progress_per_minute(spark, tables_dir):
+    """One-minute install activity per target cluster, computed by a stream."""
+    from libvault.sources.tables import stream_table
+    from libvault.streaming.progress import run_minute_stream
+    out, ck = _stream_paths(spark, "progress_per_minute")
+    return run_minute_stream(spark, stream_table(spark, tables_dir, "install_polls"), out, ck)
+
+
+def stream_rollout_alerts(spark, tables_dir):
+    """First failing poll per rollout, raised by a stream over the polls."""
+    from libvault.sources.tables import stream_table
+    from libvault.streaming.progress import run_alert_stream
+    out, ck = _stream_paths(spark, "rollout_alerts")
+    return run_alert_stream(spark, stream_table(spark, tables_dir, "install_polls"), out, ck)
+
+
+def stream_current_inventory(spark, tables_dir):
+    """Each cluster's current library list, upserted by a stream over status responses."""
+    from libvault.sources.tables import stream_table
+    from libvault.streaming.inventory import run_inventory_stream
+    out, ck = _stream_paths(spark, "current_inventory")
+    return run_inventory_stream(spark, stream_table(spark, tables_dir, "library_status_docs"), out, ck)

@@ -41,3 +41,27 @@ def later_differs(df: DataFrame, group: list[str], order: str, value: str,
     if among is not None:
         differs = among & differs
     return df.withColumn(flag, differs)
+
+
+def with_sequence(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:
+    """Number rows 0, 1, 2, ... in ``order`` without moving them through one task.
+
+    Rows are range-partitioned and sorted, so partition ``i`` holds the
+    ``i``-th slice of the order and ``monotonically_increasing_id`` carries
+    the partition index in its upper bits. The numbered rows are checkpointed
+    to fix those ids; the per-partition counts (one row per partition, a
+    bounded table) give each partition's offset.
+    """
+    from pyspark.sql import Window
+    from libvault.session import work_dir
+    work_dir(df.sparkSession)
+    low_bits = (1 << 33) - 1
+    ids = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+           .withColumn("_mid", F.monotonically_increasing_id())
+           .withColumn("_part", F.shiftright("_mid", 33))).checkpoint()
+    counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    out = ids.join(F.broadcast(offsets), "_part")
+    return (out.withColumn(name, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(low_bits)))
+            .drop("_mid", "_part", "_off"))

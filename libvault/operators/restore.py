@@ -33,7 +33,8 @@ def _entries_with_library(manifests: DataFrame) -> DataFrame:
                        F.to_json(F.col("entry.library")).alias("library_json"))
 
 
-def plan_restore(manifests: DataFrame, root: str = BACKUP_ROOT) -> DataFrame:
+def plan_restore(manifests: DataFrame, root: str = BACKUP_ROOT,
+                 keep_paths: bool = False) -> DataFrame:
     """Libraries each snapshot's restore installs, in list order, duplicates kept.
 
     A file library that export copied (not failed, file-valued) is pointed at
@@ -48,8 +49,10 @@ def plan_restore(manifests: DataFrame, root: str = BACKUP_ROOT) -> DataFrame:
     e = later_differs(e, ["manifest_path", "restored"], "pos", "lib_value", among=F.col("from_backup"))
     restore_json = F.when(F.col("from_backup"),
                           F.to_json(F.create_map(F.col("lib_type"), F.col("restored"))))
-    return e.select("manifest_path", "pos", "lib_type", "from_backup", "shadowed",
-                    F.coalesce(restore_json, F.col("library_json")).alias("restore_json"))
+    out = e.select("manifest_path", "pos", "lib_type", "from_backup", "shadowed",
+                   F.coalesce(restore_json, F.col("library_json")).alias("restore_json"),
+                   "restored")
+    return out if keep_paths else out.drop("restored")
 
 
 def plan_restore_legacy(manifests: DataFrame, root: str = "/lib-backups") -> DataFrame:

@@ -7,6 +7,8 @@ projection prune columns down to the scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -48,7 +50,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of newly arriving Parquet files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    return stream_parquet(spark, table_path(tables_dir, name), SCHEMAS[name], max_files_per_trigger)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Parquet table. A table stored as a single file is streamed from
+    its folder with a file-name filter, since the file source lists folders."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    if os.path.isfile(path):
+        folder, file_name = os.path.split(path)
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)

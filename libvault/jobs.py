@@ -402,3 +402,69 @@ def stream_current_inventory(spark, tables_dir):
     from libvault.streaming.inventory import run_inventory_stream
     out, ck = _stream_paths(spark, "current_inventory")
     return run_inventory_stream(spark, stream_table(spark, tables_dir, "library_status_docs"), out, ck)
+
+
+# Fleet analytics.
+
+def library_presence_history(spark, tables_dir):
+    """Presence intervals merged into a new history table, read back."""
+    from libvault.operators.history import merge_presence_history
+    from libvault.session import scratch_path
+    base = scratch_path(spark, "presence")
+    return merge_presence_history(spark, _t(spark, tables_dir, "library_status_docs"),
+                                  f"{base}/fetch_log", f"{base}/history")
+
+
+def approx_distinct_libraries(spark, tables_dir):
+    from libvault.operators.sketches import approx_distinct_libraries as run
+    return run(_t(spark, tables_dir, "library_status_docs"))
+
+
+def heavy_hitter_libraries(spark, tables_dir):
+    from libvault.operators.sketches import heavy_hitter_libraries as run
+    return run(_t(spark, tables_dir, "library_status_docs"))
+
+
+def identical_library_sets(spark, tables_dir):
+    from libvault.operators.sets import identical_library_sets as run
+    return run(_t(spark, tables_dir, "library_status_docs"))
+
+
+def similar_cluster_pairs(spark, tables_dir):
+    from libvault.operators.sets import similar_cluster_pairs as run
+    return run(_t(spark, tables_dir, "library_status_docs"))
+
+
+def cluster_library_groups(spark, tables_dir):
+    from libvault.operators.sets import cluster_library_groups as run
+    return run(_t(spark, tables_dir, "library_status_docs"))
+
+
+def library_cooccurrence(spark, tables_dir):
+    from libvault.operators.sets import library_cooccurrence as run
+    return run(_t(spark, tables_dir, "library_status_docs"))
+
+
+def frequent_library_sets(spark, tables_dir):
+    from libvault.operators.sets import frequent_library_sets as run
+    return run(_t(spark, tables_dir, "library_status_docs"))
+
+
+def cluster_profile_clustering(spark, tables_dir):
+    from libvault.operators.models import cluster_profile_clustering as run
+    return run(_t(spark, tables_dir, "library_status_docs"))
+
+
+def install_failure_model(spark, tables_dir):
+    from libvault.operators.models import install_failure_model as run
+    return run(_t(spark, tables_dir, "library_status_docs"))
+
+
+def completion_time_forecast(spark, tables_dir):
+    from libvault.operators.models import completion_time_forecast as run
+    return run(rollout_summary(spark, tables_dir), _t(spark, tables_dir, "poll_baselines"))
+
+
+def canary_sample(spark, tables_dir):
+    from libvault.operators.models import canary_sample as run
+    return run(_t(spark, tables_dir, "compute_clusters"))

@@ -52,3 +52,35 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the work folder, for one run's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs that run Python code inside tasks (``mapInPandas``) need the package
+    on every executor. The package folder is zipped into the work folder and
+    added with ``addPyFile``, as ``--py-files`` would do at submit time.
+    """
+    import os
+    import zipfile
+
+    import libvault
+
+    key = spark.sparkContext.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(libvault.__file__))
+    target = f"{work_dir(spark)}/pkg-{uuid.uuid4().hex[:8]}"
+    os.makedirs(target, exist_ok=True)
+    zpath = f"{target}/libvault.zip"
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(zpath)
+    _SHIPPED.add(key)

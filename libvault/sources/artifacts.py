@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from libvault.session import ship_package
+
 OUTCOME_SCHEMA = ("manifest_path string, pos int, src string, dst string, outcome string, "
                   "bytes bigint, error string")
 CHUNK = 8 * 1024 * 1024
@@ -115,6 +117,7 @@ def copy_artifacts(plan: DataFrame, uri_map: dict[str, str], outcomes_path: str,
     to ``outcomes_path`` and read back from there.
     """
     spark: SparkSession = plan.sparkSession
+    ship_package(spark)
     extra = [c for c in rank if c not in ("manifest_path", "pos")]
     rows = resolve_destinations(plan.select("manifest_path", "pos", "src", "dst", *extra), rank)
     n = partitions or max(8, spark.sparkContext.defaultParallelism * 4)

@@ -373,27 +373,30 @@ def _stream_paths(spark, name):
 
 def stream_install_progress(spark, tables_dir):
     """Per-rollout install completion, computed by a stream over the polls."""
+    from libvault.session import scratch_path
     from libvault.sources.tables import stream_table
     from libvault.streaming.progress import run_progress_stream
-    out, ck = _stream_paths(spark, "install_progress_stream")
     return run_progress_stream(spark, stream_table(spark, tables_dir, "install_polls"),
-                               _t(spark, tables_dir, "poll_baselines"), out, ck)
+                               _t(spark, tables_dir, "poll_baselines"),
+                               scratch_path(spark, "install_progress_stream"))
 
 
 def progress_per_minute(spark, tables_dir):
     """One-minute install activity per target cluster, computed by a stream."""
+    from libvault.session import scratch_path
     from libvault.sources.tables import stream_table
     from libvault.streaming.progress import run_minute_stream
-    out, ck = _stream_paths(spark, "progress_per_minute")
-    return run_minute_stream(spark, stream_table(spark, tables_dir, "install_polls"), out, ck)
+    return run_minute_stream(spark, stream_table(spark, tables_dir, "install_polls"),
+                             scratch_path(spark, "progress_per_minute"))
 
 
 def stream_rollout_alerts(spark, tables_dir):
     """First failing poll per rollout, raised by a stream over the polls."""
+    from libvault.session import scratch_path
     from libvault.sources.tables import stream_table
     from libvault.streaming.progress import run_alert_stream
-    out, ck = _stream_paths(spark, "rollout_alerts")
-    return run_alert_stream(spark, stream_table(spark, tables_dir, "install_polls"), out, ck)
+    return run_alert_stream(spark, stream_table(spark, tables_dir, "install_polls"),
+                            scratch_path(spark, "rollout_alerts"))
 
 
 def stream_current_inventory(spark, tables_dir):

@@ -179,9 +179,7 @@ def progress_per_minute(polls: DataFrame) -> DataFrame:
 
 def rollout_alerts(polls: DataFrame) -> DataFrame:
     """Per rollout, the first poll that shows a failed library."""
-    p = polls.filter(F.col("statuses").isNotNull()).select(
-        "rollout_id", "cluster_id", "poll_ts", "poll_id",
-        count_status(F.col("statuses"), "failed").alias("failed"))
+    p = counted_polls(polls)
     first = (p.filter(F.col("failed") > 0).groupBy("rollout_id")
              .agg(F.min(F.struct("poll_ts", "poll_id", "failed", "cluster_id")).alias("a")))
     return first.select("rollout_id", F.col("a.cluster_id").alias("cluster_id"),

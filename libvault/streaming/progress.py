@@ -1,155 +1,151 @@
 """Install progress, fleet activity and failure alerts, kept current as polls stream in.
 
-Polls are deduplicated by `poll_id` in streaming state, so a redelivered poll
-is counted once even across restarts. The aggregations have no watermark: a
-poll may arrive hours late and still change its rollout or minute, which is
-what makes the final state equal to the batch answer. State is keyed by
-rollout (or cluster and minute) and spread over the shuffle partitions.
+Two stages per stream:
+
+1. A streaming aggregation keyed by `poll_id` keeps, for every poll, the copy
+   received first (ties: the greater status list). It emits a poll whenever
+   its kept copy changes, so a redelivered poll changes nothing and a late
+   copy that was received earlier replaces the kept one.
+2. Each micro-batch stores the changed polls in a versioned poll table and
+   recomputes only the affected keys (rollouts, or clusters and minutes) with
+   the batch operators over the stored polls of those keys. The streamed
+   result therefore equals the batch answer, in any arrival order.
+
+State and tables are keyed by poll and spread over the shuffle partitions;
+no watermark drops late polls. Both outputs are written per batch id, so a
+batch replayed after a restart rewrites its own output.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from libvault.functions.status import count_other, count_status
-from libvault.streaming.sink import VersionedUpsert, read_current, run_available
+from libvault.operators import progress as batch
+from libvault.streaming.sink import read_current, run_available
 
+POLL_SCHEMA = ("poll_id bigint, rollout_id bigint, cluster_id string, poll_ts timestamp, "
+               "received_at timestamp, statuses array<string>")
 PROGRESS_SCHEMA = ("rollout_id bigint, cluster_id string, n_polls bigint, completed_at timestamp, "
-                   "installed bigint, failed bigint, denominator bigint")
+                   "installed bigint, failed bigint, denominator bigint, gone boolean")
 MINUTE_SCHEMA = ("cluster_id string, window_start timestamp, n_polls bigint, n_rollouts bigint, "
-                 "installed bigint, failed bigint, pending bigint")
-ALERT_SCHEMA = "rollout_id bigint, cluster_id string, first_failed_ts timestamp, failed bigint, poll_id bigint"
+                 "installed bigint, failed bigint, pending bigint, gone boolean")
+ALERT_SCHEMA = ("rollout_id bigint, cluster_id string, first_failed_ts timestamp, failed bigint, "
+                "gone boolean")
 
 
-def install_progress_stream(polls: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Streaming per-rollout completion: operators of the batch progress, one state row per rollout.
+def first_copies(polls: DataFrame, with_statuses_only: bool) -> DataFrame:
+    """Streaming: per poll_id, the copy received first (ties: greater statuses)."""
+    if with_statuses_only:
+        polls = polls.filter(F.col("statuses").isNotNull())
+    pick = F.max(F.struct((-F.unix_micros("received_at")).alias("neg"), "statuses", "rollout_id",
+                          "cluster_id", "poll_ts", "received_at"))
+    return (polls.groupBy("poll_id").agg(pick.alias("p"))
+            .select("poll_id", "p.rollout_id", "p.cluster_id", "p.poll_ts", "p.received_at",
+                    "p.statuses"))
 
-    When the rollout has a recorded baseline, each poll's completeness is
-    known on arrival and the earliest complete poll is a running minimum.
-    Without one, the baseline is the size of the earliest poll, which a late
-    poll can still change; for those rollouts the (small) per-poll candidates
-    are kept and the completion is chosen once the earliest poll is known.
-    """
-    p = (polls.filter(F.col("statuses").isNotNull()).dropDuplicates(["poll_id"])
-         .select("poll_id", "rollout_id", "cluster_id", "poll_ts",
-                 count_status(F.col("statuses"), "installed").alias("installed"),
-                 count_status(F.col("statuses"), "failed").alias("failed"),
-                 count_status(F.col("statuses"), "pending").alias("pending"),
-                 count_other(F.col("statuses")).alias("other"),
-                 F.size("statuses").cast("bigint").alias("size")))
-    b = baselines.select("rollout_id", F.col("baseline").alias("given"))
-    p = p.join(b, "rollout_id", "left")
-    # complete <=> installed + failed = baseline - other <=> size - pending = baseline
-    k = F.col("size") - F.col("pending")
-    known = F.when(F.col("given").isNotNull() & (k == F.col("given")),
-                   F.struct("poll_ts", "poll_id", "installed", "failed",
-                            (F.col("given") - F.col("other")).alias("denominator")))
-    cand = F.when(F.col("given").isNull(),
-                  F.struct("poll_ts", "poll_id", k.alias("k"), "installed", "failed", "other"))
-    agg = (p.groupBy("rollout_id")
-           .agg(F.count(F.lit(1)).alias("n_polls"),
-                F.min(F.struct("poll_ts", "poll_id", "cluster_id", "size")).alias("first"),
-                F.max("given").alias("given"),
-                F.min(known).alias("known"),
-                F.collect_list(cand).alias("cands")))
-    first_size = F.col("first.size")
-    picked = F.array_min(F.filter("cands", lambda c: c["k"] == first_size))
-    fallback = F.struct(picked["poll_ts"].alias("poll_ts"), picked["poll_id"].alias("poll_id"),
-                        picked["installed"].alias("installed"), picked["failed"].alias("failed"),
-                        (first_size - picked["other"]).alias("denominator"))
-    done = F.when(F.col("given").isNotNull(), F.col("known")).otherwise(
-        F.when(picked.isNotNull(), fallback))
-    return agg.select("rollout_id", F.col("first.cluster_id").alias("cluster_id"), "n_polls",
-                      done["poll_ts"].alias("completed_at"), done["installed"].alias("installed"),
-                      done["failed"].alias("failed"), done["denominator"].alias("denominator"))
-
-
-def progress_per_minute_stream(polls: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Streaming one-minute activity per target cluster.
-
-    With ``watermark`` (e.g. ``"6 hours"``) state for old minutes is dropped
-    and polls later than that are ignored; without it every late poll counts.
-    """
-    if watermark:
-        polls = polls.withWatermark("poll_ts", watermark)
-    p = polls.dropDuplicates(["poll_id"])
-    st = F.coalesce(F.col("statuses"), F.array().cast("array<string>"))
-    p = p.select("cluster_id", "rollout_id", "poll_ts",
-                 count_status(st, "installed").alias("installed"),
-                 count_status(st, "failed").alias("failed"),
-                 count_status(st, "pending").alias("pending"))
-    agg = (p.groupBy("cluster_id", F.window("poll_ts", "1 minute").alias("w"))
-           .agg(F.count(F.lit(1)).alias("n_polls"),
-                F.collect_set("rollout_id").alias("rollouts"),
-                F.sum("installed").alias("installed"), F.sum("failed").alias("failed"),
-                F.sum("pending").alias("pending")))
-    return agg.select("cluster_id", F.col("w.start").alias("window_start"), "n_polls",
-                      F.size("rollouts").cast("bigint").alias("n_rollouts"),
-                      "installed", "failed", "pending")
-
-
-def rollout_alerts_stream(polls: DataFrame) -> DataFrame:
-    """Streaming first failing poll per rollout; a late earlier failure replaces it."""
-    p = polls.filter(F.col("statuses").isNotNull()).select(
-        "rollout_id", "cluster_id", "poll_ts", "poll_id",
-        count_status(F.col("statuses"), "failed").alias("failed"))
-    agg = (p.filter(F.col("failed") > 0).groupBy("rollout_id")
-           .agg(F.min(F.struct("poll_ts", "poll_id", "failed", "cluster_id")).alias("a")))
-    return agg.select("rollout_id", F.col("a.cluster_id").alias("cluster_id"),
-                      F.col("a.poll_ts").alias("first_failed_ts"), F.col("a.failed").alias("failed"),
-                      F.col("a.poll_id").alias("poll_id"))
-
-
-class NewAlertsOnly(VersionedUpsert):
-    """Deliver an alert only when it differs from the one already delivered.
-
-    A redelivered poll, or a batch that only repeats known failures, yields
-    the same alert row again; comparing with what earlier batches delivered
-    keeps it from being sent twice. Only earlier batches count, so a replay of
-    this batch after a restart rewrites the same alerts.
+
+def _versions(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame | None:
+    try:
+        v = spark.read.schema(f"{schema}, batch_id bigint").parquet(path).filter(
+            F.col("batch_id") < before)
+        v.limit(1).count()
+        return v
+    except AnalysisException:
+        return None
+
+
+def _latest(versions: DataFrame, keys: list[str]) -> DataFrame:
+    newest = versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(newest, keys + ["batch_id"], "left_semi").drop("batch_id")
+
+
+class RecomputeAffected:
+    """``foreachBatch`` step: store changed polls, recompute the keys they touch.
+
+    ``key_of`` maps polls to `poll_id` plus the key columns. Only result rows
+    that differ from what earlier batches wrote are written, so an unchanged
+    rollout or alert is not delivered again.
     """
 
-    def __init__(self, path: str, schema: str):
-        super().__init__(path)
-        self.schema = schema
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            versions = (spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
-                        .filter(F.col("batch_id") < batch_id))
-            versions.limit(1).count()
-        except AnalysisException:
-            versions = None
-        fresh = batch
-        if versions is not None:
-            newest = versions.groupBy("rollout_id").agg(F.max("batch_id").alias("batch_id"))
-            delivered = versions.join(newest, ["rollout_id", "batch_id"], "left_semi").drop("batch_id")
-            fresh = batch.join(delivered, batch.columns, "left_anti")
-        super().__call__(fresh, batch_id)
+    def __init__(self, polls_path: str, out_path: str, keys: list[str],
+                 key_of: Callable[[DataFrame], DataFrame],
+                 compute: Callable[[DataFrame], DataFrame], out_schema: str):
+        self.polls_path, self.out_path = polls_path.rstrip("/"), out_path.rstrip("/")
+        self.keys, self.key_of, self.compute = keys, key_of, compute
+        self.out_schema = out_schema
+        self.out_columns = [c.split(" ")[0] for c in out_schema.split(", ")]
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        changed = changed.select(*[c.split(" ")[0] for c in POLL_SCHEMA.split(", ")])
+        earlier = _versions(spark, self.polls_path, POLL_SCHEMA, batch_id)
+        touched = self.key_of(changed).select(*self.keys)
+        if earlier is not None:
+            old = _latest(earlier.join(changed.select("poll_id"), "poll_id", "left_semi"), ["poll_id"])
+            touched = touched.unionByName(self.key_of(old).select(*self.keys))
+        touched = touched.distinct()
+        changed.write.mode("overwrite").parquet(f"{self.polls_path}/batch_id={batch_id}")
+        stored = spark.read.schema(f"{POLL_SCHEMA}, batch_id bigint").parquet(self.polls_path).filter(
+            F.col("batch_id") <= batch_id)
+        current = _latest(stored, ["poll_id"])
+        wanted = self.key_of(current).join(touched, self.keys, "left_semi").select("poll_id")
+        subset = current.join(wanted.distinct(), "poll_id", "left_semi")
+        result = self.compute(subset).join(touched, self.keys, "left_semi")
+        gone = (touched.join(result.select(*self.keys), self.keys, "left_anti")
+                .withColumn("gone", F.lit(True)))
+        out = (result.withColumn("gone", F.lit(False))
+               .unionByName(gone, allowMissingColumns=True).select(*self.out_columns))
+        before = _versions(spark, self.out_path, self.out_schema, batch_id)
+        if before is not None:
+            prev = _latest(before, self.keys).alias("prev")
+            same = F.lit(True)
+            for c in self.out_columns:
+                same = same & out[c].eqNullSafe(prev[c])
+            out = out.join(prev, same, "left_anti")
+            was_there = _latest(before, self.keys).filter(~F.col("gone")).select(*self.keys)
+            out = out.filter(~F.col("gone")).unionByName(
+                out.filter(F.col("gone")).join(was_there, self.keys, "left_semi"))
+        else:
+            out = out.filter(~F.col("gone"))
+        out.write.mode("overwrite").parquet(f"{self.out_path}/batch_id={batch_id}")
+
+
+def _run(spark, polls, with_statuses_only, work, keys, key_of, compute, schema):
+    sink = RecomputeAffected(f"{work}/polls", f"{work}/out", keys, key_of, compute, schema)
+    q = first_copies(polls, with_statuses_only).writeStream.outputMode("update").foreachBatch(sink)
+    run_available(q, f"{work}/checkpoint")
+    current = read_current(spark, f"{work}/out", schema, keys)
+    return current.filter(~F.col("gone")).drop("gone")
+
+
+def _by_rollout(polls: DataFrame) -> DataFrame:
+    return polls.select("poll_id", "rollout_id")
+
+
+def _by_minute(polls: DataFrame) -> DataFrame:
+    return polls.select("poll_id", "cluster_id",
+                        F.window("poll_ts", "1 minute").start.alias("window_start"))
 
 
 def run_progress_stream(spark: SparkSession, polls: DataFrame, baselines: DataFrame,
-                        out_path: str, checkpoint: str) -> DataFrame:
-    q = (install_progress_stream(polls, baselines).writeStream.outputMode("update")
-         .foreachBatch(VersionedUpsert(out_path)))
-    run_available(q, checkpoint)
-    return read_current(spark, out_path, PROGRESS_SCHEMA, ["rollout_id"])
-
-
-def run_minute_stream(spark: SparkSession, polls: DataFrame, out_path: str,
-                      checkpoint: str) -> DataFrame:
-    q = (progress_per_minute_stream(polls).writeStream.outputMode("update")
-         .foreachBatch(VersionedUpsert(out_path)))
-    run_available(q, checkpoint)
-    return read_current(spark, out_path, MINUTE_SCHEMA, ["cluster_id", "window_start"])
-
-
-def run_alert_stream(spark: SparkSession, polls: DataFrame, out_path: str,
-                     checkpoint: str) -> DataFrame:
-    q = (rollout_alerts_stream(polls).writeStream.outputMode("update")
-         .foreachBatch(NewAlertsOnly(out_path, ALERT_SCHEMA)))
-    run_available(q, checkpoint)
-    return read_current(spark, out_path, ALERT_SCHEMA, ["rollout_id"]).drop("poll_id")
+                        work: str) -> DataFrame:
+    """Per-rollout completion as in the batch job, maintained by a stream."""
+    def compute(p):
+        return batch.install_completion(p, baselines)
+    return _run(spark, polls, True, work, ["rollout_id"], _by_rollout, compute, PROGRESS_SCHEMA)
+
+
+def run_minute_stream(spark: SparkSession, polls: DataFrame, work: str) -> DataFrame:
+    """One-minute activity per target cluster, maintained by a stream."""
+    return _run(spark, polls, False, work, ["cluster_id", "window_start"], _by_minute,
+                batch.progress_per_minute, MINUTE_SCHEMA)
+
+
+def run_alert_stream(spark: SparkSession, polls: DataFrame, work: str) -> DataFrame:
+    """First failing poll per rollout; an alert is written again only when it changes."""
+    return _run(spark, polls, True, work, ["rollout_id"], _by_rollout,
+                batch.rollout_alerts, ALERT_SCHEMA)

@@ -22,6 +22,10 @@ def canon(v):
             return json.dumps(json.loads(v), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
         except ValueError:
             return v
+    if isinstance(v, str) and "|" in v:
+        head, _, tail = v.partition("|")
+        if tail[:1] in "{[":
+            return head + "|" + canon(tail)
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     if isinstance(v, dt.datetime):

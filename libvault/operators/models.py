@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +46,7 @@ def library_features(entries: DataFrame) -> DataFrame:
         F.coalesce(name, F.lit("(none)")).alias("f_package"))
 
 
-def install_failure_model(docs: DataFrame, max_iter: int = 50) -> DataFrame:
+def install_failure_model(docs: DataFrame, max_iter: int = 50, reg: float = 0.3) -> DataFrame:
     """Fit P(failed) on installed/failed entries; return held-out predictions."""
     e = flatten_statuses(docs.select("cluster_id", "fetch_id", "payload"))
     e = e.filter(F.lower("status").isin("installed", "failed") & F.col("lib_type").isNotNull())
@@ -56,10 +56,10 @@ def install_failure_model(docs: DataFrame, max_iter: int = 50) -> DataFrame:
                             outputCols=["i_type", "i_scheme", "i_repo"], handleInvalid="keep"),
               OneHotEncoder(inputCols=["i_type", "i_scheme", "i_repo"],
                             outputCols=["o_type", "o_scheme", "o_repo"], handleInvalid="keep"),
-              FeatureHasher(inputCols=["f_package"], outputCol="h_package", numFeatures=1 << 12),
+              FeatureHasher(inputCols=["f_package"], outputCol="h_package", numFeatures=1 << 10),
               VectorAssembler(inputCols=["o_type", "o_scheme", "o_repo", "h_package"],
                               outputCol="features"),
-              LogisticRegression(maxIter=max_iter, regParam=0.01)]
+              LogisticRegression(maxIter=max_iter, regParam=reg)]
     model = Pipeline(stages=stages).fit(e.filter(~F.col("test")))
     pred = model.transform(e.filter(F.col("test")))
     p_failed = F.get(vector_to_array(F.col("probability")), 1)
@@ -85,7 +85,7 @@ def completion_time_forecast(summary: DataFrame, baselines: DataFrame) -> DataFr
               OneHotEncoder(inputCols=["i_kind"], outputCols=["o_kind"], handleInvalid="keep"),
               VectorAssembler(inputCols=["n_libraries", "o_kind"], outputCol="features",
                               handleInvalid="skip"),
-              GBTRegressor(maxIter=30, maxDepth=3, seed=11)]
+              LinearRegression(regParam=0.1)]
     model = Pipeline(stages=stages).fit(s.filter(~F.col("test")))
     pred = model.transform(s.filter(F.col("test")))
     return pred.select("rollout_id", "kind", "n_libraries", "seconds_to_complete",

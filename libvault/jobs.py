@@ -313,26 +313,12 @@ def export_plan_only(spark, tables_dir):
 
 
 def export_events(spark, tables_dir, run_date: str = "2026-11-30"):
-    """The ordered audit messages of an export of every listed cluster."""
-    from libvault.operators.common import with_sequence
-    from libvault.operators.events import ORDER, export_events as events
-    from libvault.plans.export import choose_clusters, documents_for_run
-    from libvault.plans.export import export_snapshot as run
-    from libvault.functions.paths import cluster_dir
-    from libvault.sources.status_docs import flatten_statuses
-    from pyspark.sql import functions as F
-    clusters = _t(spark, tables_dir, "compute_clusters")
-    docs = _t(spark, tables_dir, "library_status_docs")
-    result = run(clusters, docs, _t(spark, tables_dir, "storage_objects"), run_date=run_date)
-    chosen = (choose_clusters(clusters, None)
-              .withColumn("cluster_dir", cluster_dir(F.col("cluster_name")))
-              .withColumn("run_date_text", F.lit(run_date)))
-    run_docs = documents_for_run(docs, chosen, run_date)
-    entries = flatten_statuses(run_docs.select("cluster_id", "payload"))
-    ev = events(chosen, run_docs.select("cluster_id", "payload"), entries,
-                result.withColumn("error", F.when(F.col("outcome") == "failed",
-                                                  F.lit("source not found"))), BACKUP_ROOT)
-    return with_sequence(ev, ORDER).select("seq", "message")
+    """The ordered audit messages of an export of every listed cluster (nothing is written)."""
+    from libvault.plans.export import ExportRun
+    run = ExportRun(_t(spark, tables_dir, "compute_clusters"),
+                    _t(spark, tables_dir, "library_status_docs"),
+                    _t(spark, tables_dir, "storage_objects"), BACKUP_ROOT, run_date, None)
+    return run.events(run.outcomes()).select("seq", "message")
 
 
 def import_events(spark, tables_dir):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from libvault.operators.inventory import uri_scheme
 from libvault.operators.sets import cluster_sets
+from libvault.session import materialize
 from libvault.sources.status_docs import flatten_statuses
 
 
@@ -51,7 +52,7 @@ def install_failure_model(docs: DataFrame, max_iter: int = 50, reg: float = 0.3)
     e = flatten_statuses(docs.select("cluster_id", "fetch_id", "payload"))
     e = e.filter(F.lower("status").isin("installed", "failed") & F.col("lib_type").isNotNull())
     e = library_features(e).withColumn("label", (F.lower("status") == "failed").cast("double"))
-    e = e.withColumn("test", _held_out(F.col("cluster_id")))
+    e = materialize(e.withColumn("test", _held_out(F.col("cluster_id"))))
     stages = [StringIndexer(inputCols=["f_type", "f_scheme", "f_repo"],
                             outputCols=["i_type", "i_scheme", "i_repo"], handleInvalid="keep"),
               OneHotEncoder(inputCols=["i_type", "i_scheme", "i_repo"],
@@ -80,7 +81,7 @@ def completion_time_forecast(summary: DataFrame, baselines: DataFrame) -> DataFr
         "n_libraries", F.coalesce("given", F.col("last_installed") + F.col("last_failed")
                                   + F.col("last_pending")).cast("double"))
     s = s.withColumn("label", F.col("seconds_to_complete").cast("double"))
-    s = s.withColumn("test", _held_out(F.col("rollout_id")))
+    s = materialize(s.withColumn("test", _held_out(F.col("rollout_id"))))
     stages = [StringIndexer(inputCol="kind", outputCol="i_kind", handleInvalid="keep"),
               OneHotEncoder(inputCols=["i_kind"], outputCols=["o_kind"], handleInvalid="keep"),
               VectorAssembler(inputCols=["n_libraries", "o_kind"], outputCol="features",
@@ -98,7 +99,7 @@ def cluster_profile_clustering(docs: DataFrame, k: int = 8, seed: int = 5) -> Da
     Sets become TF-IDF vectors over hashed library items, so common libraries
     weigh less than distinctive ones, and k-means groups similar mixes.
     """
-    sets = cluster_sets(docs)
+    sets = materialize(cluster_sets(docs))
     tf = HashingTF(inputCol="items", outputCol="tf", numFeatures=1 << 14, binary=True)
     idf = IDF(inputCol="tf", outputCol="features")
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="profile")

@@ -19,7 +19,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from libvault.session import work_dir
+from libvault.session import materialize, work_dir
 from libvault.sources.status_docs import current_entries, current_fetches
 
 
@@ -94,8 +94,8 @@ def similar_cluster_pairs(docs: DataFrame, min_size: int = 5, threshold: float =
     one representative in the MinHash join; their member pairs (Jaccard 1)
     are expanded at the end, where they are part of the answer.
     """
-    sets = cluster_sets(docs).filter(F.col("n") >= min_size)
-    reps = distinct_sets(sets)
+    sets = materialize(cluster_sets(docs).filter(F.col("n") >= min_size))
+    reps = materialize(distinct_sets(sets))
     cand = minhash_candidates(reps)
     r = reps.select("set_id", "items")
     scored = (cand.join(r.withColumnRenamed("set_id", "set_a").withColumnRenamed("items", "ia"), "set_a")
@@ -141,8 +141,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """Label every vertex with the least vertex id of its component.
 
     Min-label propagation over undirected edges, one join and aggregation per
-    round until no label changes; the labels are checkpointed every few
-    rounds so the lineage stays short.
+    round until no label changes; the labels are checkpointed every round so
+    the lineage stays short.
     """
     work_dir(vertices.sparkSession)
     und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
@@ -165,8 +165,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 def cluster_library_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Groups of clusters linked, directly or through chains, by Jaccard >= ``threshold``."""
-    sets = cluster_sets(docs)
-    reps = distinct_sets(sets)
+    sets = materialize(cluster_sets(docs))
+    reps = materialize(distinct_sets(sets))
     cand = prefix_candidates(reps, threshold)
     r = reps.select("set_id", "items")
     links = (cand.join(r.withColumnRenamed("set_id", "set_a").withColumnRenamed("items", "ia"), "set_a")
@@ -205,7 +205,7 @@ def library_cooccurrence(docs: DataFrame, min_clusters: int = 5, block: int = 64
     Only items on at least ``min_clusters`` sets can be in such a pair, so
     sets are first reduced to those items.
     """
-    items = cluster_items(docs)
+    items = materialize(cluster_items(docs))
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("n_item"))
     frequent = counts.filter(F.col("n_item") >= min_clusters)
     kept = items.join(frequent.select("item"), "item")
@@ -231,7 +231,7 @@ def frequent_library_sets(docs: DataFrame, share: float = 0.01, block: int = 64)
     """
     n_all = current_fetches(docs).select("cluster_id").distinct().count()
     min_support = max(2, math.ceil(share * n_all))
-    items = cluster_items(docs)
+    items = materialize(cluster_items(docs))
     c1 = items.groupBy("item").agg(F.count(F.lit(1)).alias("n_clusters")).filter(
         F.col("n_clusters") >= min_support)
     kept = items.join(c1.select("item"), "item")

@@ -28,7 +28,7 @@ from libvault.operators.common import with_sequence
 from libvault.operators.events import ORDER, export_events
 from libvault.operators.inventory import export_candidates
 from libvault.operators.restore import resolve
-from libvault.session import scratch_path
+from libvault.session import scratch_path, work_dir
 from libvault.sources.artifacts import copy_artifacts, resolve_destinations
 from libvault.sources.manifests import write_manifests
 from libvault.sources.status_docs import flatten_statuses, payload_problem
@@ -57,6 +57,66 @@ def documents_for_run(docs: DataFrame, chosen: DataFrame, run_date: str) -> Data
     return before.join(latest, "fetch_id", "left_semi")
 
 
+class ExportRun:
+    """The planned, not yet executed, parts of one export run."""
+
+    def __init__(self, clusters: DataFrame, docs: DataFrame, storage: DataFrame, root: str,
+                 run_date: str, names: list[str] | None):
+        self.root, self.run_date = root, run_date
+        self.chosen = choose_clusters(clusters, names).withColumn(
+            "cluster_dir", cluster_dir(F.col("cluster_name"))).withColumn(
+            "run_date_text", F.lit(run_date))
+        # One document per chosen cluster, read by every later step: materialise it
+        # once in the work folder instead of re-reading all fetches per step.
+        work_dir(clusters.sparkSession)
+        self.chosen = self.chosen.checkpoint()
+        self.run_docs = documents_for_run(docs, self.chosen, run_date).checkpoint()
+        self.docs_named = self.run_docs.join(self.chosen, "cluster_id").withColumn(
+            "snapshot_date", F.lit(run_date).cast("date"))
+        self.entries = flatten_statuses(self.docs_named.select(
+            "cluster_id", "cluster_name", "cluster_dir", "snapshot_date", "payload"))
+        planned = export_candidates(self.entries).select(
+            "cluster_id", "cluster_name", "pos", "lib_type", F.col("lib_value").alias("src"),
+            backup_path(root, F.col("cluster_dir"), F.col("snapshot_date"),
+                        F.col("lib_value")).alias("dst"),
+            F.concat(F.lit(root.rstrip("/") + "/"), F.col("cluster_dir"), F.lit(f"/{run_date}/"),
+                     F.col("cluster_dir"), F.lit(".json")).alias("manifest_path"))
+        listed = storage.select(F.col("uri").alias("src"), F.lit(True).alias("listed"))
+        self.rows = resolve_destinations(planned, RANK).join(listed, "src", "left")
+
+    def quarantine(self) -> DataFrame:
+        return (self.run_docs.select("fetch_id", "cluster_id", "fetched_at",
+                                     payload_problem(F.col("payload")).alias("reason"))
+                .filter(F.col("reason").isin("null_payload", "invalid_json")))
+
+    def outcomes(self, copies: DataFrame | None = None) -> DataFrame:
+        """One row per planned copy with its outcome; from ``copies`` when bytes moved,
+        else from the storage listing."""
+        rows = self.rows
+        if copies is not None:
+            rows = rows.join(copies.select("dst", F.col("outcome").alias("copy_outcome"),
+                                           F.col("error").alias("copy_error")), "dst", "left")
+            copied = F.col("copy_outcome") == "copied"
+            error = F.coalesce(F.col("copy_error"), F.lit("source not found"))
+        else:
+            copied = F.coalesce(F.col("listed"), F.lit(False))
+            error = F.lit("source not found")
+        shadowed = F.col("role") == "shadowed"
+        outcome = F.when(shadowed, "shadowed").when(copied, "copied").otherwise("failed")
+        err = F.when(~shadowed & ~F.coalesce(copied, F.lit(False)), error)
+        return rows.select("cluster_id", "cluster_name", "pos", "lib_type", "src", "dst",
+                           outcome.alias("outcome"), err.alias("error"))
+
+    def events(self, outcomes: DataFrame) -> DataFrame:
+        """The run's audit messages in order, with a dense `seq`."""
+        ev = export_events(self.chosen, self.run_docs.select("cluster_id", "payload"),
+                           self.entries, outcomes, self.root)
+        return with_sequence(ev, ORDER)
+
+
+RANK = ("pos", "cluster_id")
+
+
 def export_snapshot(clusters: DataFrame, docs: DataFrame, storage: DataFrame, *,
                     root: str = BACKUP_ROOT, run_date: str = "2026-11-30",
                     names: list[str] | None = None, work: str | None = None,
@@ -70,58 +130,19 @@ def export_snapshot(clusters: DataFrame, docs: DataFrame, storage: DataFrame, *,
     """
     spark = clusters.sparkSession
     work = work or scratch_path(spark, "export")
-    chosen = choose_clusters(clusters, names).withColumn(
-        "cluster_dir", cluster_dir(F.col("cluster_name"))).withColumn(
-        "run_date_text", F.lit(run_date))
-    run_docs = documents_for_run(docs, chosen, run_date)
-
-    (run_docs.select("fetch_id", "cluster_id", "fetched_at",
-                     payload_problem(F.col("payload")).alias("reason"))
-     .filter(F.col("reason").isin("null_payload", "invalid_json"))
-     .write.mode("overwrite").parquet(f"{work}/quarantine"))
-
-    docs_named = run_docs.join(chosen, "cluster_id").withColumn(
-        "snapshot_date", F.lit(run_date).cast("date"))
-    write_manifests(docs_named, f"{work}/manifests")
-
-    entries = flatten_statuses(docs_named.select("cluster_id", "cluster_name", "cluster_dir",
-                                                 "snapshot_date", "payload"))
-    planned = export_candidates(entries).select(
-        "cluster_id", "cluster_name", "pos", "lib_type", F.col("lib_value").alias("src"),
-        backup_path(root, F.col("cluster_dir"), F.col("snapshot_date"),
-                    F.col("lib_value")).alias("dst"))
-    planned = planned.withColumn("manifest_path", F.concat(
-        F.lit(root.rstrip("/") + "/"), cluster_dir(F.col("cluster_name")), F.lit(f"/{run_date}/"),
-        cluster_dir(F.col("cluster_name")), F.lit(".json")))
-    rank = ("pos", "cluster_id")
-    rows = resolve_destinations(planned, rank)
-    listed = storage.select(F.col("uri").alias("src"), F.lit(True).alias("listed"))
-    rows = rows.join(listed, "src", "left")
+    run = ExportRun(clusters, docs, storage, root, run_date, names)
+    run.quarantine().write.mode("overwrite").parquet(f"{work}/quarantine")
+    write_manifests(run.docs_named, f"{work}/manifests")
+    copies = None
     if uri_map is not None:
-        winners = rows.filter((F.col("role") == "winner") & F.col("listed"))
-        done = copy_artifacts(winners.select("manifest_path", "pos", "src", "dst", "cluster_id"),
-                              uri_map, f"{work}/copies", rank=rank)
-        rows = rows.join(done.select("dst", F.col("outcome").alias("copy_outcome"),
-                                     F.col("error").alias("copy_error")), "dst", "left")
-        copied = F.col("copy_outcome") == "copied"
-        error = F.coalesce(F.col("copy_error"), F.lit("source not found"))
-    else:
-        copied = F.coalesce(F.col("listed"), F.lit(False))
-        error = F.lit("source not found")
-    shadowed = F.col("role") == "shadowed"
-    outcome_col = F.when(shadowed, "shadowed").when(copied, "copied").otherwise("failed")
-    error_col = F.when(~shadowed & ~F.coalesce(copied, F.lit(False)), error)
-    result = rows.select("cluster_id", "cluster_name", "pos", "lib_type", "src", "dst",
-                         outcome_col.alias("outcome"), error_col.alias("error"))
-    result.write.mode("overwrite").parquet(f"{work}/outcomes")
+        winners = run.rows.filter((F.col("role") == "winner") & F.col("listed"))
+        copies = copy_artifacts(winners.select("manifest_path", "pos", "src", "dst", "cluster_id"),
+                                uri_map, f"{work}/copies", rank=RANK)
+    run.outcomes(copies).write.mode("overwrite").parquet(f"{work}/outcomes")
     result = spark.read.parquet(f"{work}/outcomes")
-
     if export_log:
-        events = export_events(chosen, run_docs.select("cluster_id", "payload"),
-                               entries, result, root)
-        events = with_sequence(events, ORDER)
         load_id = F.date_trunc("second", F.current_timestamp())
-        rows = log_rows_from_events(events, "export", load_id, F.lit(run_date).cast("date"),
-                                    F.current_timestamp())
+        rows = log_rows_from_events(run.events(result), "export", load_id,
+                                    F.lit(run_date).cast("date"), F.current_timestamp())
         append_audit_log(rows, export_log, "export")
     return result.drop("error")

@@ -84,3 +84,14 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(zpath)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from there.
+
+    Used for small intermediate tables (one row per cluster or set) that
+    several later steps read, so the status documents are parsed once. The
+    data lives in the shared work folder, so it survives lost executors.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint()

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from libvault.functions.text import strip_ws
+
+# The four characters JSON allows between tokens.
+JSON_BLANKS = " \t\r\n"
 
 STATUS_DOC_SCHEMA = (
     "library_statuses array<struct<library: map<string, variant>, "
@@ -29,8 +31,8 @@ def is_valid_json(payload: Column) -> Column:
     ``try_parse_json`` rejects truncated text; it accepts trailing text after
     a complete value, so the last character must also close the first one.
     """
-    trimmed = strip_ws(payload)
-    first = F.substring(trimmed, 1, 1)
+    first = F.substring(F.ltrim(payload, F.lit(JSON_BLANKS)), 1, 1)
+    trimmed = F.rtrim(payload, F.lit(JSON_BLANKS))
     last = F.substring(trimmed, -1, 1)
     closes = (F.when(first == "{", last == "}")
               .when(first == "[", last == "]")

@@ -199,8 +199,16 @@ def restore_requests_status(requests: DataFrame, manifests: DataFrame,
 def build_restore_requests(requests: DataFrame, manifests: DataFrame, clusters: DataFrame,
                            root: str = BACKUP_ROOT) -> DataFrame:
     """One install request per restore request; unservable ones carry only a status."""
-    st = restore_requests_status(requests, manifests, clusters)
-    payloads = restore_payload(manifests, root)
+    return install_requests_for(restore_requests_status(requests, manifests, clusters),
+                                manifests, root)
+
+
+def install_requests_for(st: DataFrame, manifests: DataFrame, root: str = BACKUP_ROOT) -> DataFrame:
+    """Install requests from per-request statuses; only the manifests that
+    servable requests name are parsed."""
+    wanted = st.filter(F.col("status") == "ok").select("cluster_dir", "snapshot_date").distinct()
+    payloads = restore_payload(manifests.join(wanted, ["cluster_dir", "snapshot_date"], "left_semi"),
+                               root)
     j = st.join(payloads, ["cluster_dir", "snapshot_date"], "left")
     ok = F.col("status") == "ok"
     return j.select("request_id", F.when(ok, F.col("target_cluster_id")).alias("target_cluster_id"),

@@ -21,10 +21,11 @@ from libvault.operators.common import with_sequence
 from libvault.operators.events import ORDER, import_events
 from libvault.operators.restore import (
     build_install_requests,
-    build_restore_requests,
+    install_requests_for,
     plan_restore,
     restore_requests_status,
 )
+from libvault.session import materialize
 
 
 def _append_import_log(events: DataFrame, import_log: str, run_date: str) -> None:
@@ -49,17 +50,26 @@ def restore_snapshot(requests: DataFrame, manifests: DataFrame, clusters: DataFr
                      root: str = BACKUP_ROOT, polls: DataFrame | None = None,
                      baselines: DataFrame | None = None, import_log: str | None = None,
                      run_date: str = "2026-11-30") -> DataFrame:
-    """One install request (or failure status) per restore request."""
-    result = build_restore_requests(requests, manifests, clusters, root)
+    """One install request (or failure status) per restore request.
+
+    The per-request status (one row per request) is materialised once and
+    shared by the requests and the audit trail; only manifests of servable
+    requests are parsed, and only polls of those requests' rollouts counted.
+    """
+    st = materialize(restore_requests_status(requests, manifests, clusters))
+    result = install_requests_for(st, manifests, root)
     if import_log:
         spark = requests.sparkSession
-        st = restore_requests_status(requests, manifests, clusters).filter(F.col("status") == "ok")
-        who = st.select("request_id", F.lit("restore").alias("kind"), "source_cluster",
+        ok = st.filter(F.col("status") == "ok")
+        who = ok.select("request_id", F.lit("restore").alias("kind"), "source_cluster",
                         "target_cluster", F.col("snapshot_date").alias("import_date"),
                         "manifest_path")
-        plan = plan_restore(manifests, root, keep_paths=True).join(
+        used = manifests.join(ok.select("manifest_path").distinct(), "manifest_path", "left_semi")
+        plan = plan_restore(used, root, keep_paths=True).join(
             who.select("request_id", "manifest_path"), "manifest_path")
-        progress, completion = _progress(polls, baselines, spark)
+        mine = None if polls is None else polls.join(
+            who.select(F.col("request_id").alias("rollout_id")), "rollout_id", "left_semi")
+        progress, completion = _progress(mine, baselines, spark)
         events = import_events(who.drop("manifest_path"), plan, progress, completion)
         _append_import_log(events, import_log, run_date)
     return result
@@ -71,13 +81,16 @@ def install_from_specs(specs: DataFrame, clusters: DataFrame, *,
     """Normalize hand-written lists and address each to its target's id."""
     result = build_install_requests(specs, clusters)
     if import_log:
+        result = materialize(result)
         spark = specs.sparkSession
         who = result.select("request_id", F.lit("manual").alias("kind"),
                             F.lit(None).cast("string").alias("source_cluster"), "target_cluster",
                             F.lit(None).cast("date").alias("import_date"))
         plan = spark.createDataFrame([], "request_id bigint, pos int, lib_type string, "
                                          "from_backup boolean, restore_json string, restored string")
-        progress, completion = _progress(polls, baselines, spark)
+        mine = None if polls is None else polls.join(
+            who.select(F.col("request_id").alias("rollout_id")), "rollout_id", "left_semi")
+        progress, completion = _progress(mine, baselines, spark)
         events = import_events(who, plan, progress, completion)
         _append_import_log(events, import_log, run_date)
     return result

@@ -59,9 +59,10 @@ def copy_one(src: str, dst: str, uri_map: dict[str, str]) -> tuple[str, int | No
         info = s_fs.get_file_info(s_path)
         if info.type != pafs.FileType.File:
             return "failed", None, f"source not found: {src}"
-        folder, _, name = d_path.rpartition("/")
+        folder = d_path.rpartition("/")[0]
         d_fs.create_dir(folder, recursive=True)
-        tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+        # A fixed-length hidden name, so long file names stay within name limits.
+        tmp = f"{folder}/.copy-{uuid.uuid4().hex}.tmp"
         n = 0
         with s_fs.open_input_stream(s_path) as r, d_fs.open_output_stream(tmp) as w:
             while True:

@@ -40,3 +40,79 @@ def manifest_rows(manifests: DataFrame) -> DataFrame:
         "cluster_dir", "snapshot_date", "cluster_id", "cluster_name",
         F.col("payload").alias("payload_json"),
         statuses_length(F.col("payload")).cast("int").alias("n_libraries"))
+
+
+FILE_LAYOUT_SCHEMA = "cluster_dir string, snapshot_date date, path string, written boolean, error string"
+
+
+def _file_writer(root: str, uri_map: dict[str, str] | None):
+    def run(batches):
+        import json
+        import uuid
+
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        from libvault.sources.artifacts import map_uri
+
+        for pdf in batches:
+            out = []
+            for folder, day, payload in zip(pdf["cluster_dir"], pdf["snapshot_date"], pdf["payload"]):
+                day_text = day.isoformat() if hasattr(day, "isoformat") else str(day)
+                path = f"{root.rstrip('/')}/{folder}/{day_text}/{folder}.json"
+                target = map_uri(path, uri_map) if uri_map else path
+                try:
+                    if target is None:
+                        raise ValueError(f"no mapping for {path}")
+                    fs, p = pafs.FileSystem.from_uri(target)
+                    parent = p.rpartition("/")[0]
+                    fs.create_dir(parent, recursive=True)
+                    text = json.dumps(json.loads(payload), indent=4)
+                    tmp = f"{parent}/.manifest-{uuid.uuid4().hex}.tmp"
+                    with fs.open_output_stream(tmp) as w:
+                        w.write(text.encode("utf-8"))
+                    fs.move(tmp, p)
+                    out.append((folder, day, path, True, None))
+                except Exception as exc:
+                    out.append((folder, day, path, False, f"{type(exc).__name__}: {exc}"))
+            yield pd.DataFrame(out, columns=["cluster_dir", "snapshot_date", "path", "written", "error"])
+    return run
+
+
+def write_manifest_files(docs: DataFrame, root: str, uri_map: dict[str, str] | None = None) -> DataFrame:
+    """Save each document as `<root>/<cluster_dir>/<yyyy-MM-dd>/<cluster_dir>.json`.
+
+    The per-cluster file layout other tools expect: indented JSON, one file per
+    folder and date, a rerun replacing the same file. Each file is written by
+    one task (rows are hash-partitioned by folder and date) under a temporary
+    name and renamed into place, so a retried task is harmless; the returned rows
+    say which files were written. ``uri_map`` maps URI prefixes to places a
+    worker can open, as for the file copy.
+    """
+    from libvault.session import ship_package
+    ship_package(docs.sparkSession)
+    keep = docs.filter(is_valid_json(F.col("payload"))
+                       & (F.coalesce(statuses_length(F.col("payload")), F.lit(0)) > 0))
+    rows = keep.select("cluster_dir", "snapshot_date", "payload").repartition(
+        max(8, docs.sparkSession.sparkContext.defaultParallelism * 2), "cluster_dir", "snapshot_date")
+    return rows.mapInPandas(_file_writer(root, uri_map), FILE_LAYOUT_SCHEMA)
+
+
+def read_manifest_files(spark: SparkSession, location: str) -> DataFrame:
+    """Load manifests from the file layout, keeping files named after their folder.
+
+    Folder and date come from the path (the original cluster name is not
+    recorded there). The ``binaryFile`` source skips names starting with `_`
+    or `.`, as Spark does for every file source.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
+             .option("recursiveFileLookup", "true").load(location))
+    parts = F.split(F.col("path"), "/")
+    n = F.size(parts)
+    folder = F.element_at(parts, n - 2)
+    day = F.element_at(parts, n - 1)
+    name = F.element_at(parts, n)
+    return (files.filter(name == F.concat(folder, F.lit(".json")))
+            .select(F.col("path"), folder.alias("cluster_dir"),
+                    F.try_to_date(day, "yyyy-MM-dd").alias("snapshot_date"),
+                    F.col("content").cast("string").alias("payload")))

@@ -98,3 +98,20 @@ def test_copy_artifacts_outcomes_and_bytes(spark, scratch):
                 assert hashlib.sha256(f.read()).digest() == hashlib.sha256(g.read()).digest()
     leftovers = [n for _, _, names in os.walk(dst_root) for n in names if n.endswith(".tmp")]
     assert leftovers == []
+
+
+def test_manifest_file_layout_round_trip(spark, scratch):
+    from libvault.sources.manifests import read_manifest_files, write_manifest_files
+    day = dt.date(2024, 1, 2)
+    docs = spark.createDataFrame([("c1", "Team A", _doc(2), day, "Team_A"),
+                                  ("c2", "007", _doc(1), day, "007"),
+                                  ("c3", "none", _doc(0), day, "none")], DOC_SCHEMA)
+    root = f"{scratch}/libs"
+    written = write_manifest_files(docs, root).collect()
+    assert sorted(r.path for r in written if r.written) == [f"{root}/007/2024-01-02/007.json",
+                                                            f"{root}/Team_A/2024-01-02/Team_A.json"]
+    again = write_manifest_files(docs.filter(F.col("cluster_id") == "c2"), root).collect()
+    assert all(r.written for r in again)
+    back = {r.cluster_dir: r for r in read_manifest_files(spark, root).collect()}
+    assert set(back) == {"Team_A", "007"} and back["007"].snapshot_date == day
+    assert json.loads(back["Team_A"].payload) == json.loads(_doc(2))

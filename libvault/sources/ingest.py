@@ -20,10 +20,15 @@ def write_flat_statuses(docs: DataFrame, flat_path: str, quarantine_path: str) -
     Partitions are overwritten dynamically, so rerunning the same fetches
     replaces their dates instead of appending a second copy.
     """
-    flat = (flatten_statuses(docs.select("fetch_id", "cluster_id", "fetched_at", "payload"))
+    # Range-partition the raw documents by (fetch date, fetch id) before parsing:
+    # a busy day is split over several tasks, and each task holds a contiguous
+    # slice of days, so it writes one file for each of only a few dates.
+    spread = docs.select("fetch_id", "cluster_id", "fetched_at", "payload").repartitionByRange(
+        F.to_date("fetched_at"), "fetch_id")
+    flat = (flatten_statuses(spread)
             .withColumn("status_norm", F.lower("status"))
             .withColumn("fetch_date", F.to_date("fetched_at")))
-    (flat.repartition("fetch_date").write.mode("overwrite")
+    (flat.sortWithinPartitions("fetch_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("fetch_date").parquet(flat_path))
     bad = quarantine_status_docs(docs).withColumn("fetch_date", F.to_date("fetched_at"))

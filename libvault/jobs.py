@@ -457,3 +457,10 @@ def completion_time_forecast(spark, tables_dir):
 def canary_sample(spark, tables_dir):
     from libvault.operators.models import canary_sample as run
     return run(_t(spark, tables_dir, "compute_clusters"))
+
+
+def restore_copy_coverage(spark, tables_dir):
+    return restore.restore_copy_coverage(_t(spark, tables_dir, "restore_requests"),
+                                         _t(spark, tables_dir, "backup_manifests"),
+                                         _t(spark, tables_dir, "compute_clusters"),
+                                         _t(spark, tables_dir, "export_audit"))

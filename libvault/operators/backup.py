@@ -18,7 +18,7 @@ from libvault.sources.status_docs import flatten_statuses
 MANIFEST_KEYS = ["manifest_path", "cluster_dir", "snapshot_date"]
 
 
-def flatten_manifests(manifests: DataFrame, with_library: bool = False) -> DataFrame:
+def flatten_manifests(manifests: DataFrame) -> DataFrame:
     """One row per listed library of every readable manifest, with folder, date and position."""
     cols = MANIFEST_KEYS + ["payload"]
     return flatten_statuses(manifests.select(*cols))

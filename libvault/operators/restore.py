@@ -295,3 +295,30 @@ def target_conflicts(requests: DataFrame, specs: DataFrame) -> DataFrame:
             .filter(F.col("n_requests") >= 2)
             .select("target_cluster", "day", "n_requests", "n_restore",
                     (F.col("n_requests") - F.col("n_restore")).alias("n_manual"), "request_ids"))
+
+
+def restore_copy_coverage(requests: DataFrame, manifests: DataFrame, clusters: DataFrame,
+                          export_audit: DataFrame, root: str = BACKUP_ROOT) -> DataFrame:
+    """Per servable restore request: how many backup paths it installs were logged as copied.
+
+    A restore points file libraries at their backup copies; a copy the export
+    log never reports as written (`... Library Exported to -> <path>`) is a
+    path the install will likely fail on. Logged destinations are compared
+    exactly, after trimming the leading space the log keeps.
+    """
+    from libvault.operators.audit import LIBRARY_EXPORTED, distinct_rows
+    st = restore_requests_status(requests, manifests, clusters).filter(F.col("status") == "ok")
+    used = manifests.join(st.select("manifest_path").distinct(), "manifest_path", "left_semi")
+    plan = plan_restore(used, root, keep_paths=True).filter(F.col("from_backup"))
+    paths = plan.select("manifest_path", F.col("restored").alias("dst")).distinct()
+    logged = (distinct_rows(export_audit).filter(F.col("message").contains(LIBRARY_EXPORTED))
+              .select(strip_ws(F.regexp_extract("message", r"(?s)^.*?->(.*)$", 1)).alias("dst"))
+              .distinct().withColumn("logged", F.lit(True)))
+    per_manifest = (paths.join(logged, "dst", "left").groupBy("manifest_path")
+                    .agg(F.count(F.lit(1)).alias("n_backup_paths"),
+                         F.count(F.col("logged")).alias("n_logged")))
+    out = st.select("request_id", "manifest_path").join(per_manifest, "manifest_path", "left")
+    n = F.coalesce(F.col("n_backup_paths"), F.lit(0))
+    k = F.coalesce(F.col("n_logged"), F.lit(0))
+    return out.select("request_id", "manifest_path", n.alias("n_backup_paths"), k.alias("n_logged"),
+                      (n - k).alias("n_unlogged"), (n == k).alias("fully_logged"))

@@ -189,3 +189,23 @@ def test_select_snapshot_needs_exact_date(spark):
     got = {r.request_id: r.found for r in
            restore.select_snapshot(reqs, _manifest(spark, LIBRARIES)).collect()}
     assert got == {1: True, 2: False, 3: False, 4: False, 5: False}
+
+
+def test_restore_copy_coverage_counts_logged_paths(spark):
+    libs = [{"library": {"jar": "dbfs:/l/a.jar"}, "status": "INSTALLED"},
+            {"library": {"jar": "dbfs:/l/b.jar"}, "status": "INSTALLED"},
+            {"library": {"jar": "dbfs:/l/c.jar"}, "status": "FAILED"},
+            {"library": {"pypi": {"package": "x"}}, "status": "INSTALLED"}]
+    manifests = _manifest(spark, libs)
+    clusters = spark.createDataFrame([("c-2", "Team B", "RUNNING", dt.datetime(2024, 1, 1))],
+                                     "cluster_id string, cluster_name string, state string, created_at timestamp")
+    reqs = spark.createDataFrame([(1, dt.datetime(2024, 1, 3), "Team A", "Team B", "2024-01-02"),
+                                  (2, dt.datetime(2024, 1, 3), "Team A", "Team C", "2024-01-02")],
+                                 "request_id bigint, requested_at timestamp, source_cluster string, "
+                                 "target_cluster string, import_date string")
+    log = _audit(spark, [f"Team A : LIBRARY_EXPORT : Library Exported to -> {D}/a.jar",
+                         f"Team A : LIBRARY_EXPORT : Library Export Failed becuase of -> {D}/b.jar"],
+                 "export_date")
+    rows = restore.restore_copy_coverage(reqs, manifests, clusters, log, ROOT).collect()
+    assert [(r.request_id, r.n_backup_paths, r.n_logged, r.n_unlogged, r.fully_logged)
+            for r in rows] == [(1, 2, 1, 1, False)]

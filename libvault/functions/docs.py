@@ -16,29 +16,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# The four characters JSON allows between tokens.
-JSON_BLANKS = " \t\r\n"
-
 STATUS_DOC_SCHEMA = (
     "library_statuses array<struct<library: map<string, variant>, "
     "status: string, messages: array<string>>>"
 )
 
 
+# Marker appended after the text when testing validity (a record-separator sign).
+END_MARK = "\u241e"
+
+
 def is_valid_json(payload: Column) -> Column:
-    """True when the text is one complete JSON value.
+    """True when the text is one complete JSON value and nothing else.
 
-    ``try_parse_json`` rejects truncated text; it accepts trailing text after
-    a complete value, so the last character must also close the first one.
+    Spark's JSON parsers stop after the first complete value, so the text is
+    parsed as the array ``[<text>,"<mark>"]``: it has exactly two elements,
+    the second being the mark, only when the text is one whole value. A
+    truncated text, a second value, or trailing characters break the parse
+    or shift the mark.
     """
-    first = F.substring(F.ltrim(payload, F.lit(JSON_BLANKS)), 1, 1)
-    trimmed = F.rtrim(payload, F.lit(JSON_BLANKS))
-    last = F.substring(trimmed, -1, 1)
-    closes = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .when(first == '"', (last == '"') & (F.length(trimmed) > 1))
-              .otherwise(F.lit(True)))
-    return F.coalesce(F.try_parse_json(payload).isNotNull() & closes, F.lit(False))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARK}"]')))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    mark = F.try_variant_get(wrapped, "$[1]", "string")
+    extra = F.try_variant_get(wrapped, "$[2]", "variant")
+    return F.coalesce(first.isNotNull() & (mark == F.lit(END_MARK)) & extra.isNull(), F.lit(False))
 
 
 def library_statuses(payload: Column) -> Column:

@@ -85,15 +85,22 @@ class RecomputeAffected:
         earlier = _versions(spark, self.polls_path, POLL_SCHEMA, batch_id)
         touched = self.key_of(changed).select(*self.keys)
         if earlier is not None:
-            old = _latest(earlier.join(changed.select("poll_id"), "poll_id", "left_semi"), ["poll_id"])
+            narrow = earlier.select("poll_id", "rollout_id", "cluster_id", "poll_ts", "batch_id")
+            old = _latest(narrow.join(changed.select("poll_id"), "poll_id", "left_semi"), ["poll_id"])
             touched = touched.unionByName(self.key_of(old).select(*self.keys))
         touched = touched.distinct()
         changed.write.mode("overwrite").parquet(f"{self.polls_path}/batch_id={batch_id}")
         stored = spark.read.schema(f"{POLL_SCHEMA}, batch_id bigint").parquet(self.polls_path).filter(
             F.col("batch_id") <= batch_id)
-        current = _latest(stored, ["poll_id"])
-        wanted = self.key_of(current).join(touched, self.keys, "left_semi").select("poll_id")
-        subset = current.join(wanted.distinct(), "poll_id", "left_semi")
+        # Choose each poll's newest version on narrow columns (no status lists),
+        # then read full rows only for the polls of the touched keys.
+        narrow = stored.select("poll_id", "rollout_id", "cluster_id", "poll_ts", "batch_id")
+        newest = narrow.groupBy("poll_id").agg(F.max("batch_id").alias("batch_id"))
+        current_ids = narrow.join(newest, ["poll_id", "batch_id"], "left_semi")
+        wanted = (self.key_of(current_ids.drop("batch_id")).join(touched, self.keys, "left_semi")
+                  .select("poll_id").distinct()
+                  .join(current_ids.select("poll_id", "batch_id"), "poll_id"))
+        subset = stored.join(wanted, ["poll_id", "batch_id"], "left_semi").drop("batch_id")
         result = self.compute(subset).join(touched, self.keys, "left_semi")
         gone = (touched.join(result.select(*self.keys), self.keys, "left_anti")
                 .withColumn("gone", F.lit(True)))

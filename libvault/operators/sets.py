@@ -226,8 +226,8 @@ def frequent_library_sets(docs: DataFrame, share: float = 0.01, block: int = 64)
     """Every set of one to three libraries held by at least a ``share`` of clusters.
 
     Level-wise (Apriori) counting: pairs are counted only among frequent
-    items, and triples only as extensions of frequent pairs whose other two
-    pairs are also frequent.
+    items; triple candidates are joined from frequent pairs, and a cluster is
+    checked only against the candidates that extend a frequent pair it holds.
     """
     n_all = current_fetches(docs).select("cluster_id").distinct().count()
     min_support = max(2, math.ceil(share * n_all))
@@ -241,14 +241,19 @@ def frequent_library_sets(docs: DataFrame, share: float = 0.01, block: int = 64)
     c2 = (pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_clusters"))
           .filter(F.col("n_clusters") >= min_support))
     c2 = c2.checkpoint()
-    # Triples (a, b, c), a < b < c: a frequent pair (a, b) on a cluster extended
-    # by a later item c of the same cluster, where (a, c) and (b, c) are frequent.
-    on_cluster = pairs.join(c2.select("item_a", "item_b"), ["item_a", "item_b"], "left_semi")
-    ext = on_cluster.join(kept.withColumnRenamed("item", "item_c"), "cluster_id").filter(
-        F.col("item_c") > F.col("item_b"))
-    ac = c2.select(F.col("item_a"), F.col("item_b").alias("item_c"))
+    # Triples (a, b, c), a < b < c: candidates are built from the frequent pairs
+    # alone ((a, b), (a, c) and (b, c) all frequent), then each cluster holding a
+    # frequent pair (a, b) is checked only against the candidates extending it.
+    ab = c2.select("item_a", "item_b")
+    ac = c2.select("item_a", F.col("item_b").alias("item_c"))
     bc = c2.select(F.col("item_a").alias("item_b"), F.col("item_b").alias("item_c"))
-    ext = ext.join(ac, ["item_a", "item_c"], "left_semi").join(bc, ["item_b", "item_c"], "left_semi")
+    cand3 = (ab.join(ac, "item_a").filter(F.col("item_c") > F.col("item_b"))
+             .join(bc, ["item_b", "item_c"], "left_semi"))
+    cand3 = materialize(cand3)
+    on_cluster = pairs.join(ab, ["item_a", "item_b"], "left_semi")
+    ext = (on_cluster.join(cand3, ["item_a", "item_b"])
+           .join(kept.select("cluster_id", F.col("item").alias("item_c")), ["cluster_id", "item_c"],
+                 "left_semi"))
     c3 = (ext.groupBy("item_a", "item_b", "item_c").agg(F.count(F.lit(1)).alias("n_clusters"))
           .filter(F.col("n_clusters") >= min_support))
     out = (c1.select(F.array("item").alias("items"), "n_clusters")

@@ -71,3 +71,16 @@ def test_inventory_stream_keeps_newest_fetch(spark, scratch):
         "cluster_id", "fetch_id", "fetched_at", "pos", "lib_type", "lib_value",
         F.lower("status").alias("status_norm"))
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_presence_history_merge_handles_late_fetches(spark, scratch):
+    from libvault.operators.history import library_presence_history, merge_presence_history
+    docs = read_table(spark, data_dir("sf0.001"), "library_status_docs")
+    late, early = _chunks(docs, ["fetched_at", "fetch_id"], 2, reverse=True)
+    cols = ["cluster_id", "lib_type", "lib_value", "valid_from", "valid_to", "n_fetches"]
+    merge_presence_history(spark, late, f"{scratch}/log", f"{scratch}/history", buckets=8)
+    merged = merge_presence_history(spark, early, f"{scratch}/log", f"{scratch}/history", buckets=8)
+    want = _rows(library_presence_history(docs), cols)
+    assert _rows(merged, cols) == want
+    again = merge_presence_history(spark, docs, f"{scratch}/log", f"{scratch}/history", buckets=8)
+    assert _rows(again, cols) == want

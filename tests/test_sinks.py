@@ -115,3 +115,30 @@ def test_manifest_file_layout_round_trip(spark, scratch):
     back = {r.cluster_dir: r for r in read_manifest_files(spark, root).collect()}
     assert set(back) == {"Team_A", "007"} and back["007"].snapshot_date == day
     assert json.loads(back["Team_A"].payload) == json.loads(_doc(2))
+
+
+def test_ingest_rerun_replaces_instead_of_duplicating(spark, scratch):
+    from libvault.sources.ingest import read_flat_statuses, write_flat_statuses
+    docs = read_table(spark, data_dir("sf0.001"), "library_status_docs")
+    write_flat_statuses(docs, f"{scratch}/flat", f"{scratch}/bad")
+    once = read_flat_statuses(spark, f"{scratch}/flat").count()
+    write_flat_statuses(docs, f"{scratch}/flat", f"{scratch}/bad")
+    assert read_flat_statuses(spark, f"{scratch}/flat").count() == once > 0
+    bad = spark.read.parquet(f"{scratch}/bad")
+    assert bad.count() == bad.select("fetch_id").distinct().count()
+
+
+def test_export_rerun_replaces_only_rerun_clusters(spark, scratch):
+    from libvault.plans.export import export_snapshot
+    d = data_dir("sf0.001")
+    clusters = read_table(spark, d, "compute_clusters")
+    docs = read_table(spark, d, "library_status_docs")
+    storage = read_table(spark, d, "storage_objects")
+    export_snapshot(clusters, docs, storage, work=scratch)
+    first = {r.cluster_dir: r.payload for r in read_manifests(spark, f"{scratch}/manifests").collect()}
+    name = sorted(r.cluster_name for r in clusters.collect()
+                  if r.cluster_name.replace(" ", "_") in first)[0]
+    rows = export_snapshot(clusters, docs, storage, work=scratch, names=[name]).collect()
+    assert {r.cluster_name for r in rows} <= {name}
+    second = {r.cluster_dir: r.payload for r in read_manifests(spark, f"{scratch}/manifests").collect()}
+    assert second == first

@@ -19,7 +19,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from libvault.session import materialize, work_dir
+from libvault.operators.components import connected_components
+from libvault.session import materialize
 from libvault.sources.status_docs import current_entries, current_fetches
 
 
@@ -137,32 +138,6 @@ def prefix_candidates(reps: DataFrame, threshold: float) -> DataFrame:
     return j.select("set_a", "set_b").distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every vertex with the least vertex id of its component.
-
-    Min-label propagation over undirected edges, one join and aggregation per
-    round until no label changes; the labels are checkpointed every round so
-    the lineage stays short.
-    """
-    work_dir(vertices.sparkSession)
-    und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct()
-    und = und.checkpoint()
-    labels = vertices.select(F.col("id"), F.col("id").alias("label"))
-    for i in range(max_rounds):
-        proposed = (und.join(labels.withColumnRenamed("id", "src"), "src")
-                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("cand")))
-        new = (labels.join(proposed, "id", "left")
-               .select("id", F.least("label", F.coalesce("cand", "label")).alias("label")))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
 def cluster_library_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Groups of clusters linked, directly or through chains, by Jaccard >= ``threshold``."""
     sets = materialize(cluster_sets(docs))

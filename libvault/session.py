@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "libvault",
@@ -33,26 +35,29 @@ def build_session(master: str | None = None, app_name: str = "libvault",
     return builder.getOrCreate()
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a fresh temporary folder, which is then also
-    registered as the checkpoint folder.
+    without that setting gets a fresh temporary folder, kept for as long as
+    the application runs and also registered for ``checkpoint()``.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
-    jdir = spark.sparkContext.getCheckpointDir()
-    if jdir:
-        return jdir.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    registered = context.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    if not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="libvault-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    if context.applicationId not in _LOCAL_WORK:
+        _LOCAL_WORK[context.applicationId] = tempfile.mkdtemp(prefix="libvault-")
+        context.setCheckpointDir(_LOCAL_WORK[context.applicationId])
+    return _LOCAL_WORK[context.applicationId]
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -64,35 +69,32 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per session).
+    """Make this package importable in Python workers (once per application).
 
-    Jobs that run Python code inside tasks (``mapInPandas``) need the package
-    on every executor. The package folder is zipped into the work folder and
-    added with ``addPyFile``, as ``--py-files`` would do at submit time.
+    Jobs that run Python code inside tasks need the package on every executor.
+    The driver zips the package folder into its own temporary folder and hands
+    it to ``addPyFile``, which serves it to the executors, as ``--py-files``
+    would at submit time. The shared work folder is not involved, so it may
+    be on any file system.
     """
-    import os
-    import zipfile
-
     import libvault
 
     key = spark.sparkContext.applicationId
     if key in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(libvault.__file__))
-    target = f"{work_dir(spark)}/pkg-{uuid.uuid4().hex[:8]}"
-    os.makedirs(target, exist_ok=True)
-    zpath = f"{target}/libvault.zip"
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
-        for root, _, files in os.walk(pkg_dir):
+    package = os.path.dirname(os.path.abspath(libvault.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="libvault-package-"), "libvault.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, _, files in os.walk(package):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(zpath)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from there.
 
     Used for small intermediate tables (one row per cluster or set) that
@@ -101,3 +103,20 @@ def materialize(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def saved(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table in the work folder and read it back.
+
+    Unlike ``checkpoint()`` this computes ``df`` once, compresses the rows and
+    lets later steps read only the columns they need.
+    """
+    path = path or scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made with :func:`scratch_path`."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

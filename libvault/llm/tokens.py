@@ -9,9 +9,10 @@ from collections.abc import Callable
 import numpy as np
 
 END_OF_DOCUMENT = 0
-_CHUNK = re.compile(r" ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]")
+# A word of Latin letters before plain punctuation or white space; any other run; white space.
+_CHUNK = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^ \n,.;:!?|%$*&#<>()])| ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
-_MOST_CACHED = 400_000
+_MOST_CACHED = 1_000_000
 _ENCODERS: dict[int, Callable[[list[str]], list[bytes]]] = {}
 
 

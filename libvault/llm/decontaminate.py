@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from libvault.llm.words import Words, split_words, window_hashes, windows_inside
+from libvault.llm.words import Words, by_parts, split_words, window_hashes, windows_inside
 from libvault.session import ship_package
 
 # Word positions that each seed compares; the gaps may hold any words.
@@ -103,7 +103,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words:
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).distinct().collect()
         index = spark.sparkContext.broadcast(BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows],
                                                             least_words))
-        find = arrow_udf(lambda texts, index=index: index.value.find(texts),
+        find = arrow_udf(lambda texts, index=index: by_parts(index.value.find, texts),
                          returnType="array<struct<item_id: bigint, start: bigint, n_words: bigint, n_equal: bigint>>")
         found.append(find(F.col("text").cast("string")))
     return docs.withColumn("passages", F.concat(*found))

@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from libvault.llm.words import WHITE_BYTES, count_bytes, split_words, text_bytes, window_hashes, windows_inside
+from libvault.llm.words import (
+    WHITE_BYTES,
+    by_parts,
+    count_bytes,
+    split_words,
+    text_bytes,
+    window_hashes,
+    windows_inside,
+)
 from libvault.session import ship_package
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -69,7 +77,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     kind = "struct<" + ", ".join(f"{name}: bigint" for name in STATISTICS) + ">"
-    statistics = arrow_udf(_statistics, returnType=kind)
+    statistics = arrow_udf(lambda texts: by_parts(_statistics, texts), returnType=kind)
     return docs.withColumn("statistics", statistics(F.col("text").cast("string")))
 
 

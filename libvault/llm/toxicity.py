@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from libvault.llm.words import Words, mix, split_words
+from libvault.llm.words import Words, by_parts, mix, split_words
 from libvault.session import ship_package
 
 WINDOW, STEP, HIDDEN = 64, 32, 8
@@ -199,15 +199,12 @@ class ToxicityModel:
         return np.maximum.reduceat(found, np.searchsorted(text, np.arange(len(words.first) - 1)))
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """Scores from 0 to 1 of whole texts, in groups of about a million bytes."""
+        """Scores from 0 to 1 of whole texts."""
         if self.network is None or not len(texts):
             return np.full(len(texts), _sigmoid(np.float64(self.shift)))
-        out = []
-        for at in range(0, len(texts), 256):
-            words = split_words(texts[at:at + 256], plain=True)
-            strongest = self.strongest(words, word_inputs(words, self.evidence))
-            out.append(_sigmoid(self.slope * strongest.astype(np.float64) + self.shift))
-        return np.concatenate(out)
+        words = split_words(texts, plain=True)
+        strongest = self.strongest(words, word_inputs(words, self.evidence))
+        return _sigmoid(self.slope * strongest.astype(np.float64) + self.shift)
 
 
 def train_toxicity_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
@@ -282,5 +279,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = arrow_udf(lambda texts: pa.array(shared.value.score(texts), pa.float64()), returnType="double")
+    score = arrow_udf(lambda texts: by_parts(lambda part: pa.array(shared.value.score(part), pa.float64()),
+                                             texts, part_bytes=1 << 20), returnType="double")
     return docs.withColumn("score", score(F.col("text").cast("string")))

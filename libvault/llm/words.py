@@ -7,6 +7,7 @@ Arrow string column, so no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,6 +90,14 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def by_parts(judge: Callable[[pa.Array], pa.Array], texts: pa.Array, part_bytes: int = 2 << 20) -> pa.Array:
+    """Apply ``judge`` to slices of about ``part_bytes`` of text, so that its working memory is bounded."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(ends // part_bytes)) + 1
+    bounds = [0, *cuts.tolist(), len(texts)]
+    return pa.concat_arrays([judge(texts[a:b]) for a, b in zip(bounds, bounds[1:])])
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray, plain: bool = False) -> Words:
     """Split and hash every text; a null text has no words.
 

@@ -67,19 +67,24 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 20_000) -> DataFrame:
 def train_log_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair: random string against ordinary word.
 
-    Two first-order Markov models over ``ALPHABET`` with add-one smoothing. Spark
+    Two first-order Markov models over ``ALPHABET``. What follows a character is
+    smoothed towards how common each character is in that class at all. Spark
     counts the pairs; at most two times the square of the alphabet reach the driver.
     """
     pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring("value", i, 2))
     counts = {(r.secret, r.pair): r["count"] for r in
               samples.filter(F.length("value") > 1).select("secret", F.explode(pairs).alias("pair"))
               .groupBy("secret", "pair").count().collect()}
-    out = []
-    for a in ALPHABET:
-        rows = {s: [counts.get((s, a + b), 0) + 1 for b in ALPHABET] for s in (True, False)}
-        out += [math.log(x / sum(rows[True])) - math.log(y / sum(rows[False]))
-                for x, y in zip(rows[True], rows[False])]
-    return out
+    out = {}
+    for secret, sign in ((True, 1), (False, -1)):
+        follows = {b: sum(counts.get((secret, a + b), 0) for a in ALPHABET) + 0.5 for b in ALPHABET}
+        total = sum(follows.values())
+        for a in ALPHABET:
+            row = sum(counts.get((secret, a + b), 0) for b in ALPHABET)
+            for b in ALPHABET:
+                chance = (counts.get((secret, a + b), 0) + 10 * follows[b] / total) / (row + 10)
+                out[a + b] = out.get(a + b, 0.0) + sign * math.log(chance)
+    return list(out.values())
 
 
 def log_ratio(value: Column, ratios: list[float]) -> Column:

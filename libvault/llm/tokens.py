@@ -12,7 +12,7 @@ END_OF_DOCUMENT = 0
 # A word of Latin letters before plain punctuation or white space; any other run; white space.
 _CHUNK = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^ \n,.;:!?|%$*&#<>()])| ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
-_MOST_CACHED = 1_000_000
+_MOST_RECENT = 250_000
 _ENCODERS: dict[int, Callable[[list[str]], list[bytes]]] = {}
 
 
@@ -41,25 +41,29 @@ def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {}
+    recent: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
 
     def direct(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def encode(texts: list[str]) -> list[bytes]:
+        nonlocal recent, older
         out: list[bytes] = []
         for text in texts:
             if _OTHER_SPACE.search(text):
                 out += direct([text])
                 continue
+            if len(recent) > _MOST_RECENT:
+                # What stays in use moves over; the rest goes when this fills again.
+                recent, older = {}, recent
             pieces = _CHUNK.findall(text)
-            new = [p for p in dict.fromkeys(pieces) if p not in known]
-            if len(known) + len(new) > _MOST_CACHED:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            known.update(zip(new, direct(new)))
-            out.append(b"".join(map(known.__getitem__, pieces)))
+            missing = [p for p in set(pieces) if p not in recent]
+            new = [p for p in missing if p not in older]
+            recent.update((p, older[p]) for p in missing if p in older)
+            recent.update(zip(new, direct(new)))
+            out.append(b"".join(map(recent.__getitem__, pieces)))
         return out
 
     _ENCODERS[key] = encode

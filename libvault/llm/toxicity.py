@@ -236,8 +236,11 @@ def train_toxicity_model(texts: list[str | None], toxic: np.ndarray) -> Toxicity
         other = rng.permutation(len(text))
         other = other[~label[text[other]]][:len(label)]
         chosen = np.concatenate([top, other])
-        parts.append((*_window_inputs(inputs, words.first, text[chosen], start[chosen]),
-                      label[text[chosen]].astype(np.float32)))
+        x, real = _window_inputs(inputs, words.first, text[chosen], start[chosen])
+        # Some windows without words, which are clean.
+        blank = len(chosen) // 20 + 8
+        parts.append((np.pad(x, ((0, 0), (0, blank), (0, 0))), np.pad(real, ((0, 0), (0, blank))),
+                      np.pad(label[text[chosen]].astype(np.float32), (0, blank))))
     network = Network()
     network.fit(np.concatenate([p[0] for p in parts], 1), np.concatenate([p[1] for p in parts], 1),
                 np.concatenate([p[2] for p in parts]))

@@ -50,21 +50,16 @@ def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
 
     def encode(texts: list[str]) -> list[bytes]:
         nonlocal recent, older
-        out: list[bytes] = []
-        for text in texts:
-            if _OTHER_SPACE.search(text):
-                out += direct([text])
-                continue
-            if len(recent) > _MOST_RECENT:
-                # What stays in use moves over; the rest goes when this fills again.
-                recent, older = {}, recent
-            pieces = _CHUNK.findall(text)
-            missing = [p for p in set(pieces) if p not in recent]
-            new = [p for p in missing if p not in older]
-            recent.update((p, older[p]) for p in missing if p in older)
-            recent.update(zip(new, direct(new)))
-            out.append(b"".join(map(recent.__getitem__, pieces)))
-        return out
+        if len(recent) > _MOST_RECENT:
+            # What stays in use moves over; the rest goes when this fills again.
+            recent, older = {}, recent
+        pieces = [None if _OTHER_SPACE.search(text) else _CHUNK.findall(text) for text in texts]
+        missing = set().union(*filter(None, pieces)).difference(recent)
+        new = list(missing.difference(older))
+        recent.update((p, older[p]) for p in missing if p in older)
+        recent.update(zip(new, direct(new)))
+        return [direct([text])[0] if own is None else b"".join(map(recent.__getitem__, own))
+                for text, own in zip(texts, pieces)]
 
     _ENCODERS[key] = encode
     return encode

@@ -16,10 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-STATUS_DOC_SCHEMA = (
-    "library_statuses array<struct<library: map<string, variant>, "
-    "status: string, messages: array<string>>>"
-)
+ENTRY_SCHEMA = "struct<library: map<string, variant>, status: string, messages: array<string>>"
+STATUS_DOC_SCHEMA = f"library_statuses array<{ENTRY_SCHEMA}>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 # Marker appended after the text when testing validity (a record-separator sign).
@@ -33,18 +32,25 @@ def is_valid_json(payload: Column) -> Column:
     parsed as the array ``[<text>,"<mark>"]``: it has exactly two elements,
     the second being the mark, only when the text is one whole value. A
     truncated text, a second value, or trailing characters break the parse
-    or shift the mark.
+    or shift the mark. Marks within the text become an `x` first, which is
+    allowed in just the same places. An object may repeat a key.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARK}"]')))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    mark = F.try_variant_get(wrapped, "$[1]", "string")
-    extra = F.try_variant_get(wrapped, "$[2]", "variant")
-    return F.coalesce(first.isNotNull() & (mark == F.lit(END_MARK)) & extra.isNull(), F.lit(False))
+    text = F.replace(payload, F.lit(END_MARK), F.lit("x"))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')),
+                          "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, 1) == END_MARK), F.lit(False))
 
 
 def library_statuses(payload: Column) -> Column:
-    """The parsed `library_statuses` array (null when missing or not a list)."""
-    return F.from_json(payload, STATUS_DOC_SCHEMA).getField("library_statuses")
+    """The parsed `library_statuses` array (null when missing or not a list).
+
+    One element that is not an object makes Spark reject the whole array, so
+    such a list is parsed again element by element: the odd element gets a
+    null library and the others stay.
+    """
+    texts = F.from_json(payload, "library_statuses array<string>").getField("library_statuses")
+    return F.coalesce(F.from_json(payload, STATUS_DOC_SCHEMA).getField("library_statuses"),
+                      F.transform(texts, lambda e: F.from_json(e, ENTRY_SCHEMA)))
 
 
 def _first_value(library: Column) -> Column:
@@ -76,19 +82,19 @@ def entry_columns(entry: Column) -> list[Column]:
 
 
 def json_kind(payload: Column) -> Column:
-    """Top-level kind of a valid JSON text: OBJECT, ARRAY, STRING, ..."""
-    return F.regexp_extract(F.schema_of_variant(F.try_parse_json(payload)), r"^([A-Z]+)", 1)
+    """Top-level kind of a valid JSON text: OBJECT, ARRAY or SCALAR."""
+    first = F.regexp_extract(payload, r"^\s*(.)", 1)
+    return F.when(first == "{", "OBJECT").when(first == "[", "ARRAY").when(payload.isNotNull(), "SCALAR")
 
 
 def statuses_kind(payload: Column) -> Column:
     """Kind of the `library_statuses` member: null when missing, else VOID, ARRAY, ..."""
-    member = F.try_variant_get(F.try_parse_json(payload), "$.library_statuses", "variant")
+    member = F.from_json(payload, "library_statuses variant").getField("library_statuses")
     return F.when(member.isNotNull(),
                   F.regexp_extract(F.schema_of_variant(member), r"^([A-Z]+)", 1))
 
 
 def statuses_length(payload: Column) -> Column:
     """Length of `library_statuses` when it is an array, else null."""
-    items = F.try_variant_get(F.try_parse_json(payload), "$.library_statuses",
-                              "array<variant>")
+    items = F.from_json(payload, "library_statuses array<string>").getField("library_statuses")
     return F.when(items.isNotNull(), F.size(items))

@@ -323,30 +323,21 @@ def export_events(spark, tables_dir, run_date: str = "2026-11-30"):
 
 def import_events(spark, tables_dir):
     """The ordered audit messages of all restore and manual install runs."""
-    from pyspark.sql import functions as F
     from libvault.operators.common import with_sequence
     from libvault.operators.events import ORDER, import_events as events
-    requests = _t(spark, tables_dir, "restore_requests")
+    from libvault.plans.restore import manual_run, poll_counts, restore_run
+    from libvault.session import materialize
     manifests = _t(spark, tables_dir, "backup_manifests")
     clusters = _t(spark, tables_dir, "compute_clusters")
-    specs = _t(spark, tables_dir, "manual_specs")
-    polls = _t(spark, tables_dir, "install_polls")
-    baselines = _t(spark, tables_dir, "poll_baselines")
-    st = restore.restore_requests_status(requests, manifests, clusters).filter(F.col("status") == "ok")
-    who_r = st.select("request_id", F.lit("restore").alias("kind"), "source_cluster",
-                      "target_cluster", F.col("snapshot_date").alias("import_date"), "manifest_path")
-    manual = restore.build_install_requests(specs, clusters).select(
-        "request_id", F.lit("manual").alias("kind"), F.lit(None).cast("string").alias("source_cluster"),
-        "target_cluster", F.lit(None).cast("date").alias("import_date"),
-        F.lit(None).cast("string").alias("manifest_path"))
-    who = who_r.unionByName(manual)
-    plan = restore.plan_restore(manifests, BACKUP_ROOT, keep_paths=True).join(
-        who_r.select("request_id", "manifest_path"), "manifest_path")
-    prog_rows = progress.install_progress(polls, baselines)
-    completion = progress.install_completion(polls, baselines).select("rollout_id", "completed_at")
-    ev = events(who.drop("manifest_path"), plan, prog_rows, completion)
-    return with_sequence(ev, ORDER).select("seq", F.col("o_group").alias("request_id"),
-                                           "source_cluster", "target_cluster", "message")
+    st = materialize(restore.restore_requests_status(_t(spark, tables_dir, "restore_requests"),
+                                                     manifests, clusters))
+    who, plan = restore_run(st, manifests, BACKUP_ROOT)
+    manual = manual_run(restore.build_install_requests(_t(spark, tables_dir, "manual_specs"), clusters))
+    served = st.filter("status = 'ok'").select("request_id").unionByName(manual.select("request_id"))
+    counts = poll_counts(served, _t(spark, tables_dir, "install_polls"),
+                         _t(spark, tables_dir, "poll_baselines"))
+    ev = with_sequence(events(who.unionByName(manual), plan, counts), ORDER)
+    return ev.selectExpr("seq", "o_group request_id", "source_cluster", "target_cluster", "message")
 
 
 # Streams.
@@ -451,7 +442,9 @@ def install_failure_model(spark, tables_dir):
 
 def completion_time_forecast(spark, tables_dir):
     from libvault.operators.models import completion_time_forecast as run
-    return run(rollout_summary(spark, tables_dir), _t(spark, tables_dir, "poll_baselines"))
+    counted = progress.counted_polls(_t(spark, tables_dir, "install_polls"))
+    return run(rollout_summary(spark, tables_dir),
+               progress.rollout_baselines(counted, _t(spark, tables_dir, "poll_baselines")))
 
 
 def canary_sample(spark, tables_dir):

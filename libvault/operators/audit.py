@@ -132,7 +132,7 @@ def audit_duplicate_rows(export_audit: DataFrame, import_audit: DataFrame) -> Da
                 .agg(F.count(F.lit(1)).alias("n_copies"),
                      F.min("load_id").alias("load_id"),
                      F.min("record_timestamp").alias("record_timestamp"),
-                     F.countDistinct(F.xxhash64(row)).alias("n_variants"))
+                     F.countDistinct(row).alias("n_variants"))
                 .filter(F.col("n_copies") > 1))
     both = dups(export_audit, "export_date").unionByName(dups(import_audit, "import_date"))
     return both.select("action", "unique_identifier", "load_id", "record_timestamp", "n_copies",

@@ -24,17 +24,18 @@ from libvault.operators.audit import (
     STATUS_FAILED,
 )
 from libvault.operators.common import is_failed
+from libvault.operators.progress import completing_polls
 
-ORDER = ["o_group", "o_key", "o_step", "o_pos", "o_sub"]
+ORDER = ["o_group", "o_key", "o_step", "o_pos", "o_tie", "o_sub"]
 LAST = 2 ** 62
 
 
-def _event(o_group, o_key, o_step, o_pos, o_sub, message: Column, **extra) -> list[Column]:
+def _event(o_group, o_key, o_step, o_pos, o_sub, message: Column, o_tie=0, **extra) -> list[Column]:
     def lit(v):
         return v if isinstance(v, Column) else F.lit(v)
     cols = [lit(o_group).cast("bigint").alias("o_group"), lit(o_key).cast("string").alias("o_key"),
             lit(o_step).cast("int").alias("o_step"), lit(o_pos).cast("bigint").alias("o_pos"),
-            lit(o_sub).cast("int").alias("o_sub"), message.alias("message")]
+            lit(o_tie).cast("bigint").alias("o_tie"), lit(o_sub).cast("int").alias("o_sub"), message.alias("message")]
     cols += [lit(v).alias(k) for k, v in extra.items()]
     return cols
 
@@ -48,7 +49,8 @@ def export_events(chosen: DataFrame, docs: DataFrame, entries: DataFrame, copies
     ``entries`` their flattened rows; ``copies`` the planned copies with
     `cluster_id`, `pos`, `dst`, `outcome` and `error`. Per cluster: the start
     line, the manifest line when its list is non-empty, then per library a
-    status-failure line or a copy line; one final line ends the run.
+    status-failure line or a copy line; one final line ends the run. A file
+    whose destination another file takes is not copied, so it gets no line.
     """
     name, folder = F.col("cluster_name"), F.col("cluster_dir")
     start = chosen.select(*_event(F.col("sel_order"), F.col("cluster_id"), 0, -1, 0,
@@ -66,7 +68,7 @@ def export_events(chosen: DataFrame, docs: DataFrame, entries: DataFrame, copies
     failed = e.filter(is_failed(F.col("status"))).select(*_event(
         F.col("sel_order"), F.col("cluster_id"), 2, F.col("pos"), 0,
         F.concat(name, F.lit(STATUS_FAILED), reason, F.lit("\n"))))
-    c = copies.select("cluster_id", "pos", "dst", "outcome", "error").join(chosen, "cluster_id")
+    c = copies.filter(F.col("outcome") != "shadowed").select("cluster_id", "pos", "dst", "outcome", "error").join(chosen, "cluster_id")
     copy_msg = F.when(F.col("outcome") == "failed",
                       F.concat(name, F.lit(LIBRARY_EXPORT_FAILED),
                                F.coalesce(F.col("error"), F.lit("source not found"))))
@@ -76,50 +78,40 @@ def export_events(chosen: DataFrame, docs: DataFrame, entries: DataFrame, copies
     return start.unionByName(json_line).unionByName(failed).unionByName(copied).unionByName(finish)
 
 
-def _poll_lines(progress: DataFrame, completion: DataFrame, group: Column, key: Column) -> DataFrame:
+def _poll_lines(progress: DataFrame) -> DataFrame:
     """Two count lines per poll up to the completing one, then COMPLETED and the counts again."""
-    p = progress.join(completion.select("rollout_id", F.col("completed_at")), "rollout_id")
-    p = p.filter(F.col("completed_at").isNull() | (F.col("poll_ts") <= F.col("completed_at")))
+    p = progress.join(completing_polls(progress), "rollout_id", "left")
+    this = F.struct("poll_ts", "poll_id")
+    p = p.filter(F.col("done").isNull() | (this <= F.col("done")))
     den = F.col("denominator").cast("string")
     inst = F.concat(F.col("installed").cast("string"), F.lit("/"), den, F.lit(" have installed"))
     fail = F.concat(F.col("failed").cast("string"), F.lit("/"), den, F.lit(" have failed\n"))
-    is_done = F.col("completed_at").isNotNull() & (F.col("poll_ts") == F.col("completed_at"))
-    lines = F.array(F.struct(F.lit(0).alias("sub"), inst.alias("m")),
-                    F.struct(F.lit(1).alias("sub"), fail.alias("m")))
-    done_lines = F.array(F.struct(F.lit(2).alias("sub"), F.lit(COMPLETED).alias("m")),
-                         F.struct(F.lit(3).alias("sub"), inst.alias("m")),
-                         F.struct(F.lit(4).alias("sub"), fail.alias("m")))
-    all_lines = F.when(is_done, F.concat(lines, done_lines)).otherwise(lines)
-    order_pos = F.unix_micros("poll_ts") * 1000 + F.col("poll_id") % 1000
-    x = p.select("*", order_pos.alias("_o"), F.explode(all_lines).alias("l"))
-    return x.select("rollout_id", "_o", F.col("l.sub").alias("_sub"), F.col("l.m").alias("message"))
+    last = F.coalesce(F.col("poll_id") == F.col("done.poll_id"), F.lit(False))
+    lines = F.when(last, F.array(inst, fail, F.lit(COMPLETED), inst, fail)).otherwise(F.array(inst, fail))
+    return p.select(F.col("rollout_id").alias("request_id"), F.unix_micros("poll_ts").alias("at"), "poll_id",
+                    F.posexplode(lines).alias("line", "message"))
 
 
-def import_events(requests: DataFrame, plan: DataFrame, progress: DataFrame,
-                  completion: DataFrame) -> DataFrame:
+def import_events(requests: DataFrame, plan: DataFrame, progress: DataFrame) -> DataFrame:
     """Messages of restore and manual install runs.
 
-    ``requests`` has `request_id`, `kind` (`restore` or `manual`),
-    `source_cluster`, `target_cluster` and `import_date`; ``plan`` the
-    restore rows (`request_id`, `pos`, `lib_type`, `from_backup`,
-    `restore_json`, `restored`); ``progress`` per-poll counts and
-    ``completion`` per rollout. Manual runs log no start or location lines.
+    ``requests`` has `request_id`, `source_cluster`, `target_cluster` and
+    `import_date`, one row for every request, also for those that cannot be
+    served; ``plan`` the restore rows (`request_id`, `pos`, `lib_type`,
+    `from_backup`, `restore_json`, `restored`); ``progress`` the counts of each
+    poll. Every request logs a start line; locations, polls and the final line
+    follow where there are any.
     """
-    who = requests.select("request_id", "kind", "source_cluster", "target_cluster", "import_date")
+    who = requests.select("request_id", "source_cluster", "target_cluster", "import_date")
     rid = F.col("request_id")
-    extra = dict(source_cluster=F.col("source_cluster"), target_cluster=F.col("target_cluster"),
-                 import_date=F.col("import_date"))
-    restores = who.filter(F.col("kind") == "restore")
-    start = restores.select(*_event(rid, "", 0, -1, 0, F.lit(IMPORT_STARTED + "\n"), **extra))
-    pj = plan.join(restores, "request_id")
+    extra = {c: F.col(c) for c in ("source_cluster", "target_cluster", "import_date")}
+    start = who.select(*_event(rid, "", 0, -1, 0, F.lit(IMPORT_STARTED + "\n"), **extra))
     loc = F.when(F.col("from_backup"),
                  F.concat(F.lit(IMPORT_LOCATION), F.col("lib_type"), F.lit("->"), F.col("restored")))
     loc = loc.otherwise(F.concat(F.lit(IMPORT_LOCATION + "REMOTE_REPO->"), F.col("restore_json")))
-    locations = pj.select(*_event(rid, "", 1, F.col("pos"), 0, loc, **extra))
-    polls = _poll_lines(progress, completion, rid, F.lit(""))
-    pl = polls.withColumnRenamed("rollout_id", "request_id").join(who, "request_id")
-    poll_rows = pl.select(*_event(rid, "", 2, F.col("_o"), F.col("_sub"), F.col("message"), **extra))
-    finished = (completion.filter(F.col("completed_at").isNotNull())
-                .withColumnRenamed("rollout_id", "request_id").join(who, "request_id"))
-    finish = finished.select(*_event(rid, "", 3, 0, 0, F.lit(IMPORT_FINISHED), **extra))
-    return start.unionByName(locations).unionByName(poll_rows).unionByName(finish)
+    locations = plan.join(who, "request_id").select(*_event(rid, "", 1, F.col("pos"), 0, loc, **extra))
+    polls = _poll_lines(progress).join(who, "request_id").select(*_event(
+        rid, "", 2, F.col("at"), F.col("line"), F.col("message"), o_tie=F.col("poll_id"), **extra))
+    finished = completing_polls(progress).select(F.col("rollout_id").alias("request_id"))
+    finish = finished.join(who, "request_id").select(*_event(rid, "", 3, 0, 0, F.lit(IMPORT_FINISHED), **extra))
+    return start.unionByName(locations).unionByName(polls).unionByName(finish)

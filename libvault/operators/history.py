@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from libvault.functions.docs import is_valid_json
 from libvault.operators.common import with_sequence
+from libvault.session import materialize, path_exists, saved
 from libvault.sources.status_docs import flatten_statuses
 
 KEY = ["cluster_id", "lib_type", "lib_value"]
@@ -70,24 +71,28 @@ def merge_presence_history(spark: SparkSession, new_docs: DataFrame, fetch_log:
                            history: str, buckets: int = 64) -> DataFrame:
     """Merge ``new_docs`` into the fetch log and the history table; return the history.
 
-    Fetches already in the log are not added again. Every bucket that holds
-    a new fetch is recomputed from all of its logged fetches and overwritten.
+    Fetches already in the log are not added again. A third table beside the
+    history says how many logged fetches of each bucket the history covers; it
+    is written last. Every bucket whose log holds another number is recomputed
+    from all of its logged fetches, also when an earlier run broke off half-way.
     """
-    incoming = new_docs.select("fetch_id", "cluster_id", "fetched_at", "payload").withColumn(
+    fresh = new_docs.select("fetch_id", "cluster_id", "fetched_at", "payload").withColumn(
         "bucket", _bucket(F.col("cluster_id"), buckets))
-    try:
+    if path_exists(spark, fetch_log):
         logged = spark.read.schema(FETCH_LOG_SCHEMA).parquet(fetch_log)
-        logged.limit(1).count()
-        fresh = incoming.join(logged.select("fetch_id"), "fetch_id", "left_anti")
-    except Exception:
-        fresh = incoming
-    fresh = fresh.checkpoint()
-    fresh.write.mode("append").partitionBy("bucket").parquet(fetch_log)
-    touched = fresh.select("bucket").distinct()
+        fresh = fresh.join(logged.select("fetch_id"), "fetch_id", "left_anti")
+    saved(fresh, "new-fetches").write.mode("append").partitionBy("bucket").parquet(fetch_log)
     logged = spark.read.schema(FETCH_LOG_SCHEMA).parquet(fetch_log)
-    affected = logged.join(touched, "bucket", "left_semi")
+    stale = logged.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_logged"))
+    covered = f"{history.rstrip('/')}_covered"
+    if path_exists(spark, covered):
+        stale = stale.join(spark.read.schema("n_logged bigint, bucket int").parquet(covered),
+                           ["bucket", "n_logged"], "left_anti")
+    stale = materialize(stale)
+    affected = logged.join(stale, "bucket", "left_semi")
     h = library_presence_history(affected.drop("bucket")).withColumn(
         "bucket", _bucket(F.col("cluster_id"), buckets))
-    (h.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(history))
+    for rows, path in ((h, history), (stale, covered)):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(path))
     return spark.read.schema(HISTORY_SCHEMA + ", bucket int").parquet(history).drop("bucket")

@@ -53,13 +53,8 @@ def install_failure_model(docs: DataFrame, max_iter: int = 50, reg: float = 0.3)
     e = e.filter(F.lower("status").isin("installed", "failed") & F.col("lib_type").isNotNull())
     e = library_features(e).withColumn("label", (F.lower("status") == "failed").cast("double"))
     e = materialize(e.withColumn("test", _held_out(F.col("cluster_id"))))
-    stages = [StringIndexer(inputCols=["f_type", "f_scheme", "f_repo"],
-                            outputCols=["i_type", "i_scheme", "i_repo"], handleInvalid="keep"),
-              OneHotEncoder(inputCols=["i_type", "i_scheme", "i_repo"],
-                            outputCols=["o_type", "o_scheme", "o_repo"], handleInvalid="keep"),
-              FeatureHasher(inputCols=["f_package"], outputCol="h_package", numFeatures=1 << 10),
-              VectorAssembler(inputCols=["o_type", "o_scheme", "o_repo", "h_package"],
-                              outputCol="features"),
+    stages = [FeatureHasher(inputCols=["f_type", "f_scheme", "f_repo", "f_package"],
+                            outputCol="features", numFeatures=1 << 12),
               LogisticRegression(maxIter=max_iter, regParam=reg)]
     model = Pipeline(stages=stages).fit(e.filter(~F.col("test")))
     pred = model.transform(e.filter(F.col("test")))
@@ -72,14 +67,12 @@ def install_failure_model(docs: DataFrame, max_iter: int = 50, reg: float = 0.3)
 def completion_time_forecast(summary: DataFrame, baselines: DataFrame) -> DataFrame:
     """Fit seconds-to-complete from the target's library count and request kind.
 
-    ``summary`` is the rollout summary; the library count is the recorded
-    baseline, else the size of the first poll.
+    ``summary`` is the rollout summary; ``baselines`` the library count known
+    when each rollout began: the recorded one, else the size of its first poll.
     """
     s = summary.filter(F.col("completed_at").isNotNull() & F.col("kind").isin("restore", "manual"))
-    b = baselines.select("rollout_id", F.col("baseline").alias("given"))
-    s = s.join(b, "rollout_id", "left").withColumn(
-        "n_libraries", F.coalesce("given", F.col("last_installed") + F.col("last_failed")
-                                  + F.col("last_pending")).cast("double"))
+    b = baselines.select("rollout_id", F.col("baseline").cast("double").alias("n_libraries"))
+    s = s.join(b, "rollout_id")
     s = s.withColumn("label", F.col("seconds_to_complete").cast("double"))
     s = materialize(s.withColumn("test", _held_out(F.col("rollout_id"))))
     stages = [StringIndexer(inputCol="kind", outputCol="i_kind", handleInvalid="keep"),

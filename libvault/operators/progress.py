@@ -78,11 +78,11 @@ def _rollout_facts(polls: DataFrame, baselines: DataFrame) -> DataFrame:
 
 
 def rollout_kinds(requests: DataFrame, specs: DataFrame) -> DataFrame:
-    """rollout_id to `restore` or `manual`, by which request table holds the id."""
+    """rollout_id to `restore` or `manual`, by which request table holds the id; `restore` if both do."""
     r = requests.select(F.col("request_id").alias("rollout_id"), F.lit("restore").alias("kind"))
     m = specs.select(F.col("request_id").alias("rollout_id")).distinct().withColumn(
         "kind", F.lit("manual"))
-    return r.unionByName(m).groupBy("rollout_id").agg(F.min("kind").alias("kind"))
+    return r.unionByName(m).groupBy("rollout_id").agg(F.max("kind").alias("kind"))
 
 
 def rollout_summary(polls: DataFrame, baselines: DataFrame, requests: DataFrame,
@@ -109,6 +109,13 @@ def install_completion(polls: DataFrame, baselines: DataFrame) -> DataFrame:
                     F.col("done.denominator").alias("denominator"))
 
 
+def completing_polls(progress: DataFrame) -> DataFrame:
+    """Per completed rollout, the time and id of its earliest complete poll."""
+    first = (progress.filter("complete").groupBy("rollout_id")
+             .agg(F.min(F.struct("poll_ts", "poll_id")).alias("done")))
+    return first.select("rollout_id", "done")
+
+
 def stalled_rollouts(polls: DataFrame, baselines: DataFrame) -> DataFrame:
     """Rollouts with no complete poll, and what was still open at the last poll."""
     f = _rollout_facts(polls, baselines).filter(F.col("done").isNull())

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from libvault.session import ship_package
 from libvault.sources.status_docs import flatten_statuses
 
 
@@ -28,59 +28,22 @@ def approx_distinct_libraries(docs: DataFrame, lg_k: int = 14) -> DataFrame:
                  .alias("clusters")))
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Each Arrow batch is counted exactly (vectorised ``groupby``) and merged
-    into the running counters; whenever more than ``k`` remain, the (k+1)-th
-    largest count is subtracted from all and non-positive ones are dropped.
-    An item's kept count then undercounts its true count by at most
-    n / (k + 1), n being the partition's entry count, which is emitted as a
-    last row with null identity so the total comes from the same pass.
-    """
-    def run(batches):
-        counts = None
-        seen = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seen += len(pdf)
-            batch = pdf.groupby(["lib_type", "lib_value"], dropna=False).size()
-            counts = batch if counts is None else counts.add(batch, fill_value=0)
-            counts = counts.astype("int64")
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        if counts is not None and len(counts):
-            idx = counts.index
-            yield pd.DataFrame({"lib_type": idx.get_level_values(0),
-                                "lib_value": idx.get_level_values(1),
-                                "count": counts.values.astype("int64")})
-        yield pd.DataFrame({"lib_type": [None], "lib_value": [None], "count": [seen]})
-    return run
-
-
-def heavy_hitter_libraries(docs: DataFrame, report: float = 0.01, error: float = 0.005,
-                           k: int | None = None) -> DataFrame:
+def heavy_hitter_libraries(docs: DataFrame, report: float = 0.01, error: float = 0.005) -> DataFrame:
     """Libraries making up at least ``report`` of all listed entries, in one pass.
 
-    Partition summaries are merged by summing counters per library (a
-    shuffle of at most k rows per partition), which keeps the undercount
-    within N / (k + 1) overall. With k = 2 / error counters that is below
-    ``error`` / 2 of N: every library at or above ``report`` N is kept, none
-    below ``report`` - ``error`` is, and estimates stay within ``error`` N.
+    ``approx_top_k`` keeps a frequent-items summary of fixed size per partition
+    and merges them. Its estimates are off by at most 3.5 / (tracked items) of
+    all entries, which is kept below ``error`` / 2: every library at or above
+    ``report`` is returned, and none below ``report`` - ``error``.
     """
-    ship_package(docs.sparkSession)
-    k = k or int(2 / error)
-    e = (flatten_statuses(docs.select("payload"))
-         .filter(F.col("lib_type").isNotNull()).select("lib_type", "lib_value"))
-    summaries = e.mapInPandas(_misra_gries(k), "lib_type string, lib_value string, count bigint")
-    merged = summaries.groupBy("lib_type", "lib_value").agg(F.sum("count").alias("est_entries"))
-    merged = merged.withColumn("_one", F.lit(1))
-    total = (merged.filter(F.col("lib_type").isNull())
-             .select(F.col("est_entries").alias("_total"), F.lit(1).alias("_one")))
+    e = flatten_statuses(docs.select("payload")).filter(F.col("lib_type").isNotNull())
     floor = report - error / 2
-    return (merged.filter(F.col("lib_type").isNotNull()).join(F.broadcast(total), "_one")
-            .filter(F.col("est_entries") >= F.lit(floor) * F.col("_total"))
-            .select("lib_type", "lib_value", "est_entries"))
+    most, tracked = math.ceil(2 / floor), math.ceil(8 / error)
+    top = (e.select(F.to_json(F.struct("lib_type", "lib_value")).alias("library"))
+           .agg(F.expr(f"approx_top_k(library, {most}, {max(most, tracked)})").alias("top"),
+                F.count(F.lit(1)).alias("total")))
+    found = top.select("total", F.explode("top").alias("t")).filter(
+        F.col("t.count") >= F.lit(floor) * F.col("total"))
+    library = F.from_json("t.item", "lib_type string, lib_value string")
+    return found.select(library.alias("l"), F.col("t.count").alias("est_entries")).select(
+        "l.*", "est_entries")

@@ -30,7 +30,7 @@ from libvault.operators.inventory import export_candidates
 from libvault.operators.restore import resolve
 from libvault.session import scratch_path, work_dir
 from libvault.sources.artifacts import copy_artifacts, resolve_destinations
-from libvault.sources.manifests import write_manifests
+from libvault.sources.manifests import write_manifest_files, write_manifests
 from libvault.sources.status_docs import flatten_statuses, payload_problem
 
 
@@ -40,7 +40,7 @@ def choose_clusters(clusters: DataFrame, names: list[str] | None) -> DataFrame:
     if not names:
         return base.withColumn("sel_order", F.lit(0).cast("bigint"))
     spark = clusters.sparkSession
-    wanted = spark.createDataFrame([(i, n) for i, n in enumerate(names)],
+    wanted = spark.createDataFrame(list(enumerate(dict.fromkeys(names))),
                                    "sel_order bigint, cluster_name string")
     r = resolve(wanted, "cluster_name", clusters).filter(F.col("resolution") == "ok")
     return r.select("cluster_id", "cluster_name", "sel_order")
@@ -121,18 +121,27 @@ def export_snapshot(clusters: DataFrame, docs: DataFrame, storage: DataFrame, *,
                     root: str = BACKUP_ROOT, run_date: str = "2026-11-30",
                     names: list[str] | None = None, work: str | None = None,
                     uri_map: dict[str, str] | None = None,
-                    export_log: str | None = None) -> DataFrame:
+                    export_log: str | None = None, log_table: str | None = None,
+                    layout: str = "table") -> DataFrame:
     """Back up the chosen clusters and return one row per planned copy.
 
     ``work`` is the folder for this run's manifests, quarantine and copy
     outcomes (a new folder under the work folder by default). Without
     ``uri_map`` no bytes move and the outcome follows the storage listing.
+    ``layout`` is `table` (manifests partitioned by date and folder under ``work``)
+    or `files` (`<root>/<folder>/<date>/<folder>.json`, for which ``uri_map`` must
+    say where the root is). The run's log goes to the folder ``export_log``, and is
+    also registered as ``log_table`` if a name is given.
     """
     spark = clusters.sparkSession
     work = work or scratch_path(spark, "export")
     run = ExportRun(clusters, docs, storage, root, run_date, names)
     run.quarantine().write.mode("overwrite").parquet(f"{work}/quarantine")
-    write_manifests(run.docs_named, f"{work}/manifests")
+    if layout == "files":
+        written = write_manifest_files(run.docs_named, root, uri_map)
+        written.write.mode("overwrite").parquet(f"{work}/manifests_written")
+    else:
+        write_manifests(run.docs_named, f"{work}/manifests")
     copies = None
     if uri_map is not None:
         winners = run.rows.filter((F.col("role") == "winner") & F.col("listed"))
@@ -144,5 +153,5 @@ def export_snapshot(clusters: DataFrame, docs: DataFrame, storage: DataFrame, *,
         load_id = F.date_trunc("second", F.current_timestamp())
         rows = log_rows_from_events(run.events(result), "export", load_id,
                                     F.lit(run_date).cast("date"), F.current_timestamp())
-        append_audit_log(rows, export_log, "export")
+        append_audit_log(rows, export_log, "export", table=log_table)
     return result.drop("error")

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libvault import BACKUP_ROOT
-from libvault.operators import progress as prog
 from libvault.operators.audit import append_audit_log, log_rows_from_events
 from libvault.operators.common import with_sequence
 from libvault.operators.events import ORDER, import_events
+from libvault.operators.progress import install_progress
 from libvault.operators.restore import (
     build_install_requests,
     install_requests_for,
@@ -28,70 +28,74 @@ from libvault.operators.restore import (
 from libvault.session import materialize
 
 
-def _append_import_log(events: DataFrame, import_log: str, run_date: str) -> None:
+PLAN_SCHEMA = ("request_id bigint, pos int, lib_type string, from_backup boolean, "
+               "restore_json string, restored string")
+PROGRESS_SCHEMA = ("rollout_id bigint, poll_id bigint, poll_ts timestamp, installed bigint, "
+                   "failed bigint, denominator bigint, complete boolean")
+
+
+def _append_import_log(events: DataFrame, import_log: str, run_date: str, table: str | None) -> None:
     events = with_sequence(events, ORDER)
     load_id = F.date_trunc("second", F.current_timestamp())
     rows = log_rows_from_events(events, "import", load_id, F.lit(run_date).cast("date"),
                                 F.current_timestamp())
-    append_audit_log(rows, import_log, "import")
+    append_audit_log(rows, import_log, "import", table=table)
 
 
-def _progress(polls: DataFrame | None, baselines: DataFrame | None, spark):
+def poll_counts(requests: DataFrame, polls: DataFrame | None, baselines: DataFrame | None) -> DataFrame:
+    """The counts at each poll of the requests' rollouts, written once for all later steps."""
     if polls is None:
-        empty_p = spark.createDataFrame([], "rollout_id bigint, poll_id bigint, poll_ts timestamp, "
-                                            "installed bigint, failed bigint, denominator bigint")
-        empty_c = spark.createDataFrame([], "rollout_id bigint, completed_at timestamp")
-        return empty_p, empty_c
-    return (prog.install_progress(polls, baselines),
-            prog.install_completion(polls, baselines).select("rollout_id", "completed_at"))
+        return requests.sparkSession.createDataFrame([], PROGRESS_SCHEMA)
+    mine = polls.join(requests.select(F.col("request_id").alias("rollout_id")), "rollout_id", "left_semi")
+    return materialize(install_progress(mine, baselines).select(
+        *[c.split()[0] for c in PROGRESS_SCHEMA.split(", ")]))
+
+
+def restore_run(st: DataFrame, manifests: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """The log's view of restore requests with a status: who restores what to where, and each library's source."""
+    who = st.select("request_id", "source_cluster", "target_cluster", F.col("snapshot_date").alias("import_date"))
+    ok = st.filter(F.col("status") == "ok").select("request_id", "manifest_path")
+    used = manifests.join(ok.select("manifest_path").distinct(), "manifest_path", "left_semi")
+    return who, plan_restore(used, root, keep_paths=True).join(ok, "manifest_path")
+
+
+def manual_run(install_requests: DataFrame) -> DataFrame:
+    """The log's view of hand-written install requests: they have no source and no snapshot date."""
+    return install_requests.select("request_id", F.lit(None).cast("string").alias("source_cluster"),
+                                   "target_cluster", F.lit(None).cast("date").alias("import_date"))
 
 
 def restore_snapshot(requests: DataFrame, manifests: DataFrame, clusters: DataFrame, *,
                      root: str = BACKUP_ROOT, polls: DataFrame | None = None,
                      baselines: DataFrame | None = None, import_log: str | None = None,
-                     run_date: str = "2026-11-30") -> DataFrame:
+                     log_table: str | None = None, run_date: str = "2026-11-30") -> DataFrame:
     """One install request (or failure status) per restore request.
 
     The per-request status (one row per request) is materialised once and
     shared by the requests and the audit trail; only manifests of servable
     requests are parsed, and only polls of those requests' rollouts counted.
+    The trail goes to the folder ``import_log``, and is also registered as
+    ``log_table`` if a name is given.
     """
     st = materialize(restore_requests_status(requests, manifests, clusters))
     result = install_requests_for(st, manifests, root)
     if import_log:
-        spark = requests.sparkSession
-        ok = st.filter(F.col("status") == "ok")
-        who = ok.select("request_id", F.lit("restore").alias("kind"), "source_cluster",
-                        "target_cluster", F.col("snapshot_date").alias("import_date"),
-                        "manifest_path")
-        used = manifests.join(ok.select("manifest_path").distinct(), "manifest_path", "left_semi")
-        plan = plan_restore(used, root, keep_paths=True).join(
-            who.select("request_id", "manifest_path"), "manifest_path")
-        mine = None if polls is None else polls.join(
-            who.select(F.col("request_id").alias("rollout_id")), "rollout_id", "left_semi")
-        progress, completion = _progress(mine, baselines, spark)
-        events = import_events(who.drop("manifest_path"), plan, progress, completion)
-        _append_import_log(events, import_log, run_date)
+        who, plan = restore_run(st, manifests, root)
+        served = st.filter(F.col("status") == "ok")
+        events = import_events(who, plan, poll_counts(served, polls, baselines))
+        _append_import_log(events, import_log, run_date, log_table)
     return result
 
 
 def install_from_specs(specs: DataFrame, clusters: DataFrame, *,
                        polls: DataFrame | None = None, baselines: DataFrame | None = None,
-                       import_log: str | None = None, run_date: str = "2026-11-30") -> DataFrame:
+                       import_log: str | None = None, log_table: str | None = None,
+                       run_date: str = "2026-11-30") -> DataFrame:
     """Normalize hand-written lists and address each to its target's id."""
     result = build_install_requests(specs, clusters)
     if import_log:
         result = materialize(result)
-        spark = specs.sparkSession
-        who = result.select("request_id", F.lit("manual").alias("kind"),
-                            F.lit(None).cast("string").alias("source_cluster"), "target_cluster",
-                            F.lit(None).cast("date").alias("import_date"))
-        plan = spark.createDataFrame([], "request_id bigint, pos int, lib_type string, "
-                                         "from_backup boolean, restore_json string, restored string")
-        mine = None if polls is None else polls.join(
-            who.select(F.col("request_id").alias("rollout_id")), "rollout_id", "left_semi")
-        progress, completion = _progress(mine, baselines, spark)
-        events = import_events(who, plan, progress, completion)
-        _append_import_log(events, import_log, run_date)
+        plan = specs.sparkSession.createDataFrame([], PLAN_SCHEMA)
+        events = import_events(manual_run(result), plan, poll_counts(result, polls, baselines))
+        _append_import_log(events, import_log, run_date, log_table)
     return result
-

@@ -116,6 +116,12 @@ def saved(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made with :func:`scratch_path`."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -52,6 +52,8 @@ def copy_one(src: str, dst: str, uri_map: dict[str, str]) -> tuple[str, int | No
         return "failed", None, f"no mapping for source {src}"
     if d_loc is None:
         return "failed", None, f"no mapping for destination {dst}"
+    if ".." in dst.split("/"):
+        return "failed", None, f"destination leaves its folder: {dst}"
     tmp = None
     try:
         s_fs, s_path = _open(s_loc)

@@ -18,20 +18,30 @@ MANIFEST_TABLE_SCHEMA = ("cluster_id string, cluster_name string, payload string
                          "snapshot_date date, cluster_dir string")
 
 
+def _one_per_folder(docs: DataFrame) -> DataFrame:
+    winner = F.max(F.struct("cluster_id", "cluster_name", "payload")).alias("w")
+    return docs.groupBy("snapshot_date", "cluster_dir").agg(winner).select(
+        "w.*", "snapshot_date", "cluster_dir")
+
+
 def write_manifests(docs: DataFrame, path: str) -> None:
     """Save documents with `cluster_dir`, `snapshot_date`, `cluster_id`,
-    `cluster_name` and `payload`, skipping those with no libraries."""
+    `cluster_name` and `payload`, skipping those with no libraries.
+
+    Clusters whose names map to one folder share its manifest: the greatest
+    `cluster_id` wins, as it does for copied files of one name.
+    """
     keep = docs.filter(is_valid_json(F.col("payload"))
                        & (F.coalesce(statuses_length(F.col("payload")), F.lit(0)) > 0))
-    out = keep.select("cluster_id", "cluster_name", "payload", "snapshot_date", "cluster_dir")
-    (out.repartition("snapshot_date", "cluster_dir").write.mode("overwrite")
+    (_one_per_folder(keep).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date", "cluster_dir").json(path))
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
-    """Load saved manifests with their folder and date."""
-    return spark.read.schema(MANIFEST_TABLE_SCHEMA).json(path)
+    """Load saved manifests with their folder, date and file (`manifest_path`), as restores need them."""
+    return spark.read.schema(MANIFEST_TABLE_SCHEMA).json(path).select(
+        "*", F.col("_metadata.file_path").alias("manifest_path"))
 
 
 def manifest_rows(manifests: DataFrame) -> DataFrame:
@@ -62,6 +72,8 @@ def _file_writer(root: str, uri_map: dict[str, str] | None):
                 path = f"{root.rstrip('/')}/{folder}/{day_text}/{folder}.json"
                 target = map_uri(path, uri_map) if uri_map else path
                 try:
+                    if folder in ("", ".", "..") or "/" in folder:
+                        raise ValueError(f"{path} leaves the backup root")
                     if target is None:
                         raise ValueError(f"no mapping for {path}")
                     fs, p = pafs.FileSystem.from_uri(target)
@@ -86,14 +98,15 @@ def write_manifest_files(docs: DataFrame, root: str, uri_map: dict[str, str] | N
     folder and date, a rerun replacing the same file. Each file is written by
     one task (rows are hash-partitioned by folder and date) under a temporary
     name and renamed into place, so a retried task is harmless; the returned rows
-    say which files were written. ``uri_map`` maps URI prefixes to places a
+    say which files were written. A folder name such as `..` that leads out of
+    the root is refused. ``uri_map`` maps URI prefixes to places a
     worker can open, as for the file copy.
     """
     from libvault.session import ship_package
     ship_package(docs.sparkSession)
     keep = docs.filter(is_valid_json(F.col("payload"))
                        & (F.coalesce(statuses_length(F.col("payload")), F.lit(0)) > 0))
-    rows = keep.select("cluster_dir", "snapshot_date", "payload").repartition(
+    rows = _one_per_folder(keep).select("cluster_dir", "snapshot_date", "payload").repartition(
         max(8, docs.sparkSession.sparkContext.defaultParallelism * 2), "cluster_dir", "snapshot_date")
     return rows.mapInPandas(_file_writer(root, uri_map), FILE_LAYOUT_SCHEMA)
 
@@ -113,6 +126,6 @@ def read_manifest_files(spark: SparkSession, location: str) -> DataFrame:
     day = F.element_at(parts, n - 1)
     name = F.element_at(parts, n)
     return (files.filter(name == F.concat(folder, F.lit(".json")))
-            .select(F.col("path"), folder.alias("cluster_dir"),
+            .select(F.col("path").alias("manifest_path"), folder.alias("cluster_dir"),
                     F.try_to_date(day, "yyyy-MM-dd").alias("snapshot_date"),
                     F.col("content").cast("string").alias("payload")))

@@ -15,7 +15,7 @@ from libvault.functions.docs import (
 
 
 def flatten_statuses(docs: DataFrame, payload: str = "payload",
-                     outer: bool = False) -> DataFrame:
+                     outer: bool = False, checked: bool = False) -> DataFrame:
     """One row per element of `library_statuses`, in list order.
 
     Only payloads that are valid JSON count. Adds `pos` (0-based), `lib_type`
@@ -23,12 +23,13 @@ def flatten_statuses(docs: DataFrame, payload: str = "payload",
     JSON), `is_string`, `status` and `messages`; a null or empty library gives
     null type, value and flag. Every other input column passes through. With
     ``outer`` a document with a missing or empty list keeps one row with a null
-    `pos`, so fetch-level counts stay possible in the same pass.
+    `pos`, so fetch-level counts stay possible in the same pass. ``checked``
+    says that every payload is known to be valid, which saves testing it again.
     """
     keep = [c for c in docs.columns if c != payload]
     explode = F.posexplode_outer if outer else F.posexplode
-    rows = (docs.filter(is_valid_json(F.col(payload)))
-            .select(*keep, explode(library_statuses(F.col(payload))).alias("pos", "entry")))
+    valid = docs if checked else docs.filter(is_valid_json(F.col(payload)))
+    rows = valid.select(*keep, explode(library_statuses(F.col(payload))).alias("pos", "entry"))
     return rows.select(*keep, F.col("pos").cast("int").alias("pos"), *entry_columns(F.col("entry")))
 
 
@@ -70,4 +71,4 @@ def current_fetches(docs: DataFrame) -> DataFrame:
 
 def current_entries(docs: DataFrame, outer: bool = False) -> DataFrame:
     """Flattened library rows of every cluster's current fetch."""
-    return flatten_statuses(current_fetches(docs), outer=outer)
+    return flatten_statuses(current_fetches(docs), outer=outer, checked=True)

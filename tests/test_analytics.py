@@ -1,5 +1,6 @@
 """Approximate and learned jobs checked against exact answers, brute force or held-out data."""
 
+import json
 import math
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -45,16 +46,12 @@ def test_heavy_hitters_bounds(spark):
     docs = _docs(spark)
     true = _entry_counts(docs)
     n = sum(true.values())
-    for k in (None, 40):
+    for report, error in ((0.01, 0.005), (0.003, 0.002)):
         got = {(r.lib_type, r.lib_value): r.est_entries
-               for r in sketches.heavy_hitter_libraries(docs, k=k).collect()}
-        bound = 0.005 * n if k is None else n / (k + 1)
-        for key, c in true.items():
-            if c >= 0.01 * n + (0 if k is None else bound):
-                assert key in got
+               for r in sketches.heavy_hitter_libraries(docs, report, error).collect()}
+        assert {key for key, c in true.items() if c >= report * n} <= set(got)
         for key, est in got.items():
-            assert true[key] - bound <= est <= true[key]
-            assert true[key] >= 0.005 * n or k is not None
+            assert abs(true[key] - est) <= error * n and true[key] >= (report - error) * n
 
 
 def _current_sets(spark, docs):
@@ -129,20 +126,30 @@ def test_canary_sample_is_fixed_and_within_bounds(spark):
         assert abs(k - 0.05 * n) <= 3 * math.sqrt(n * 0.05 * 0.95) + 1
 
 
-def test_failure_model_is_calibrated_on_held_out_rows(spark):
-    p = models.install_failure_model(_docs(spark)).select("failed", "p_failed").toPandas()
-    y, q = p.failed.values, np.clip(p.p_failed.values, 1e-9, 1 - 1e-9)
-    base = y.mean()
-    loss = -np.mean(y * np.log(q) + (1 - y) * np.log(1 - q))
-    base_loss = -np.mean(y * np.log(base) + (1 - y) * np.log(1 - base))
-    assert len(p) > 100 and loss <= 1.02 * base_loss and abs(q.mean() - base) < 0.03
-
-
-def test_completion_forecast_beats_the_median(spark):
-    f = jobs.completion_time_forecast(spark, data_dir("sf0.01")).toPandas()
+def test_failure_model_learns_which_type_fails(spark):
+    """Made-up fleet: jars fail nine times in ten, wheels once in ten."""
+    def doc(c):
+        entries = [{"library": {kind: f"dbfs:/{kind}/{i}"},
+                    "status": "FAILED" if ((c + i) % 10 != 0) == (kind == "jar") else "INSTALLED"}
+                   for kind in ("jar", "whl") for i in range(5)]
+        return c, f"c{c}", json.dumps({"library_statuses": entries})
+    docs = spark.createDataFrame([doc(c) for c in range(300)], "fetch_id bigint, cluster_id string, payload string")
+    p = models.install_failure_model(docs).toPandas()
+    mean = p.groupby("lib_type").p_failed.mean()
+    assert len(p) > 100 and mean["jar"] > 0.7 and mean["whl"] < 0.3
+    assert (p.failed == p.predicted).mean() > 0.85
+
+
+def test_completion_forecast_follows_the_library_count(spark):
+    """Made-up rollouts that take ten seconds a library."""
+    rows = [(i, 10 * (i % 50) + i % 3, "restore" if i % 2 else "manual") for i in range(400)]
+    summary = spark.createDataFrame(rows, "rollout_id bigint, seconds_to_complete bigint, kind string").withColumn(
+        "completed_at", F.current_timestamp())
+    counts = spark.createDataFrame([(i, i % 50) for i in range(400)], "rollout_id bigint, baseline bigint")
+    f = models.completion_time_forecast(summary, counts).toPandas()
     err = np.abs(f.seconds_to_complete - f.predicted_seconds).mean()
     base = np.abs(f.seconds_to_complete - f.seconds_to_complete.median()).mean()
-    assert len(f) > 10 and err <= 1.05 * base
+    assert len(f) > 10 and err < 0.1 * base
 
 
 def test_profiles_cover_every_cluster_with_a_set(spark):

@@ -135,10 +135,11 @@ def test_export_rerun_replaces_only_rerun_clusters(spark, scratch):
     docs = read_table(spark, d, "library_status_docs")
     storage = read_table(spark, d, "storage_objects")
     export_snapshot(clusters, docs, storage, work=scratch)
-    first = {r.cluster_dir: r.payload for r in read_manifests(spark, f"{scratch}/manifests").collect()}
+    first = sorted((r.cluster_dir, r.payload) for r in read_manifests(spark, f"{scratch}/manifests").collect())
+    assert len({f for f, _ in first}) == len(first)
     name = sorted(r.cluster_name for r in clusters.collect()
-                  if r.cluster_name.replace(" ", "_") in first)[0]
+                  if r.cluster_name.replace(" ", "_") in dict(first))[0]
     rows = export_snapshot(clusters, docs, storage, work=scratch, names=[name]).collect()
     assert {r.cluster_name for r in rows} <= {name}
-    second = {r.cluster_dir: r.payload for r in read_manifests(spark, f"{scratch}/manifests").collect()}
+    second = sorted((r.cluster_dir, r.payload) for r in read_manifests(spark, f"{scratch}/manifests").collect())
     assert second == first

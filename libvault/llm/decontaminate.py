@@ -13,19 +13,30 @@ from pyspark.sql.functions import arrow_udf
 from libvault.llm.words import Words, by_parts, split_words, window_hashes, windows_inside
 from libvault.session import ship_package
 
-# Word positions that each seed compares; the gaps may hold any words.
-SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 4, 6, 7), (0, 1, 3, 5, 6, 8), (0, 2, 3, 4, 7, 8))
+# Word positions that each seed compares; the gaps may hold any words. Wherever the exchanged
+# words lie, one of these seeds fits between them in every passage of 12 or more equal words
+# with at most one word in five exchanged.
+SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 5, 6, 7), (0, 1, 5, 8, 9, 11), (0, 3, 6, 9, 12, 13))
 _FOUND = pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("n_words", pa.int64()),
                     ("n_equal", pa.int64())])
 _MISMATCH = 4
 
 
-def _best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch with most equal words, each other word costing four."""
-    score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -_MISMATCH))])
-    lowest = np.minimum.accumulate(score)
-    end = int(np.argmax(score - lowest))
-    return int(np.argmin(score[:end + 1])), end
+def _best_stretch(equal: np.ndarray, least: int) -> tuple[int, int] | None:
+    """Start and end of the best stretch with ``least`` equal words, if one is good enough.
+
+    An equal word gains one, any other costs four; a stretch that costs more than it
+    gains, so has over a fifth of its words exchanged, is not good enough.
+    """
+    count = np.concatenate([[0], np.cumsum(equal)])
+    score = count - _MISMATCH * (np.arange(len(count)) - count)
+    latest = np.searchsorted(count, count - least, "right") - 1
+    ends = np.flatnonzero(latest >= 0)
+    if not len(ends):
+        return None
+    gain = score[ends] - np.minimum.accumulate(score)[latest[ends]]
+    best = int(np.argmax(gain))
+    return (int(np.argmin(score[:latest[ends[best]] + 1])), int(ends[best])) if gain[best] >= 0 else None
 
 
 class BenchmarkIndex:
@@ -67,11 +78,10 @@ class BenchmarkIndex:
             low, high = max(begin, int(words.first[row])), min(begin + size, int(words.first[row + 1]))
             shift = int(self.first[item]) - begin
             equal = words.hash[low:high] == self.words[low + shift:high + shift]
-            a, b = _best_stretch(equal)
-            same = int(equal[a:b].sum())
-            if same >= min(self.least_words, size):
+            if stretch := _best_stretch(equal, min(self.least_words, size)):
+                a, b = stretch
                 found[row].append({"item_id": self.ids[item], "start": low + a - int(words.first[row]),
-                                   "n_words": b - a, "n_equal": same})
+                                   "n_words": b - a, "n_equal": int(equal[a:b].sum())})
         return pa.array([sorted(f, key=lambda x: (x["start"], x["item_id"] or 0)) for f in found],
                         pa.list_(_FOUND))
 
@@ -82,11 +92,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words:
 
     ``benchmark`` has ``item_id`` and ``text``. Case and ASCII punctuation do not count.
     Texts and items are looked up by spaced seeds, hashes of six words at fixed
-    places within up to nine, so an exchanged word between them does no harm. Each
-    hit's whole alignment is then compared, and its best stretch (an unequal word
-    costs as much as four equal ones gain) is reported if it has ``least_words``
-    equal words, or all words of a shorter item. Each passage has ``item_id``,
-    ``start`` (in words), ``n_words`` and ``n_equal``.
+    places within up to 14, so an exchanged word between them does no harm. Each
+    hit's whole alignment is then compared. It counts if any stretch of it has
+    ``least_words`` equal words, or all words of a shorter item, and at most a fifth
+    of its words exchanged; the best such stretch (an unequal word costs as much as
+    four equal ones gain) is reported. Each passage has ``item_id``, ``start`` (in
+    words), ``n_words`` and ``n_equal``.
 
     Test items are sent to the workers in blocks of about ``block_bytes`` of text,
     each looked up in turn, so a benchmark of any size fits. Items under six words

@@ -89,16 +89,54 @@ def block_keys(block: int, keys: np.ndarray, owner: np.ndarray, n_buckets: int)
 
 def shared_keys(bucket: pa.Table) -> pa.Table:
     """Tell every block which of its keys were sent more than once in all."""
+    keys, _ = _flat(bucket, "keys")
+    _, heads = _runs(keys)
+    return _tell(bucket, np.diff(np.append(heads, len(keys))) > 1)
+
+
+def _tell(bucket: pa.Table, wanted: np.ndarray) -> pa.Table:
+    """Send the ``wanted`` ones of the distinct keys, in order, back to the blocks they came from."""
     keys, row = _flat(bucket, "keys")
     order, heads = _runs(keys)
-    count = np.diff(np.append(heads, len(keys)))
     shared = np.zeros(len(keys), bool)
-    shared[order] = np.repeat(count > 1, count)
+    shared[order] = np.repeat(wanted, np.diff(np.append(heads, len(keys))))
     order, rows, offsets = _lists(keys[shared], row[shared])
     return pa.table({"block": bucket["block"].take(pa.array(rows)),
                      "keys": _list_column(keys[shared][order], offsets)})
 
 
+OWNED_KEYS = "bucket bigint, block bigint, keys array<bigint>, owners array<bigint>"
+
+
+def owned_keys(block: int, keys: np.ndarray, owner: np.ndarray, n_buckets: int) -> pa.Table:
+    """The distinct ``keys`` of a block by bucket, with the range of their owners.
+
+    An owner is a row of two 32-bit numbers. A key is sent with the least of each
+    number, and again with the greatest of each if they differ.
+    """
+    order, heads = _runs(keys)
+    least = np.minimum.reduceat(owner[order], heads) if len(keys) else owner
+    most = np.maximum.reduceat(owner[order], heads) if len(keys) else owner
+    several = (least != most).any(axis=1)
+    found = keys[order][heads]
+    found, owner = np.concatenate([found, found[several]]), np.concatenate([least, most[several]])
+    order, buckets, offsets = _lists(found, found.view(np.uint64) % np.uint64(n_buckets))
+    return pa.table({"bucket": pa.array(buckets.astype(np.int64)),
+                     "block": pa.array(np.full(len(buckets), block, np.int64)),
+                     "keys": _list_column(found[order], offsets),
+                     "owners": _list_column(owner[order].view(np.int64).ravel(), offsets)})
+
+
+def keys_of_several(bucket: pa.Table) -> pa.Table:
+    """Tell every block which of its keys have owners that differ in both numbers."""
+    keys, _ = _flat(bucket, "keys")
+    if not len(keys):
+        return _tell(bucket, np.zeros(0, bool))
+    order, heads = _runs(keys)
+    owner = _flat(bucket, "owners")[0].view(np.int32).reshape(-1, 2)[order]
+    return _tell(bucket, (np.minimum.reduceat(owner, heads) != np.maximum.reduceat(owner, heads)).all(axis=1))
+
+
 def remove_repeated_passages(docs: DataFrame, width: int = 13, block_bytes: int = 4 << 20,
                              bucket_words: int = 1 << 20) -> DataFrame:
     """Remove every word covered by a window that also starts in an earlier document.

@@ -14,6 +14,8 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"(?<![0-9a-f])[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 WORD = r"[A-Za-z][A-Za-z_-]{5,}"
+# Where the words of a path, a compound or a camel-case name meet.
+JOINT = r"[+/_=-]+|(?<=[a-z])(?=[A-Z])"
 
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -88,21 +90,24 @@ def train_log_ratios(samples: DataFrame) -> list[float]:
 
 
 def log_ratio(value: Column, ratios: list[float]) -> Column:
-    """Sum of the ratios over all character pairs of ``value``."""
+    """Sum of the ratios over all character pairs of ``value``; pairs with a space count nothing."""
     # One foldable text keeps the plan small; Spark turns it into an array once.
     table = F.split(F.lit(",".join(f"{x:.5f}" for x in ratios)), ",").cast("array<double>")
     codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
     pairs = F.arrays_zip(F.slice(codes, 1, F.size(codes) - 1).alias("a"),
                          F.slice(codes, 2, F.size(codes) - 1).alias("b"))
-    return F.aggregate(pairs, F.lit(0.0), lambda s, p: s + F.get(table, p["a"] * len(ALPHABET) + p["b"]))
+    return F.aggregate(pairs, F.lit(0.0), lambda s, p: s + F.when(
+        (p["a"] >= 0) & (p["b"] >= 0), F.get(table, p["a"] * len(ALPHABET) + p["b"])).otherwise(0.0))
 
 
 def secret_spans(text: Column, ratios: list[float], least_ratio: float = 12.0) -> Column:
     """All secrets of a text as an array of (start, rank in ``KINDS``, end), in order.
 
     Fixed patterns give the first three kinds. ``random`` spans are runs of 16 or
-    more key characters with both letters and digits, outside the other spans,
-    whose log-likelihood ratio is at least ``least_ratio``. A null text has none.
+    more key characters, letters among them, outside the other spans, whose
+    log-likelihood ratio is at least ``least_ratio``. Without a digit, a run may be
+    a path or a name made of words, so the pairs where words would meet do not
+    count for it. A null text has none.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
     long_enough = F.transform(F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(2)), lambda v: F.length(v) >= 6)
@@ -115,8 +120,8 @@ def secret_spans(text: Column, ratios: list[float], least_ratio: float = 12.0) -
 
     def unusual(span: Column) -> Column:
         value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        return (value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-                & (log_ratio(value, ratios) >= F.lit(least_ratio)))
+        judged = F.when(value.rlike("[0-9]"), value).otherwise(F.regexp_replace(value, JOINT, " "))
+        return value.rlike("[A-Za-z]") & (log_ratio(judged, ratios) >= F.lit(least_ratio))
 
     def free(fixed_spans: Column, span: Column) -> Column:
         return ~F.exists(fixed_spans, lambda f: (f["start"] < span["end"]) & (span["start"] < f["end"]))

@@ -8,7 +8,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from libvault.llm.words import Words, split_words, window_hashes, windows_inside
@@ -68,6 +68,11 @@ def _flat(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
             np.repeat(np.arange(len(column)), pc.list_value_length(column).to_numpy(zero_copy_only=False)))
 
 
+def block_of(key: str, text: str, n_blocks: int) -> Column:
+    """The block of a row; rows that share an id, or have none, are spread by their text."""
+    return F.pmod(F.xxhash64(key, text), F.lit(n_blocks))
+
+
 BLOCK_KEYS = "bucket bigint, block bigint, keys array<bigint>"
 SHARED_KEYS = "block bigint, keys array<bigint>"
 
@@ -147,7 +152,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, block_bytes: int
     words joined by one space.
 
     Documents are dealt into blocks of about ``block_bytes`` of text by a hash of
-    their id, and every exchange is between a block and the buckets of a hash, so
+    their id and text, and every exchange is between a block and the buckets of a hash, so
     a passage that a third of all documents share counts once per block.
 
     1. Anchors are windows of ``width - 6`` words at positions whose remainder by 7
@@ -171,7 +176,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, block_bytes: int
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = math.ceil(total / block_bytes) or 1
     n_buckets = math.ceil(total / (6 * bucket_words)) or 1
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).groupBy("block")
+    blocks = texts.withColumn("block", block_of("doc_id", "text", n_blocks)).groupBy("block")
 
     def block_anchors(block: pa.Table) -> pa.Table:
         words = split_words(block["text"])

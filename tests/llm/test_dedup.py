@@ -6,7 +6,7 @@ from itertools import combinations
 import xxhash
 
 from libvault.llm.simhash import keep_one_per_group, near_duplicate_groups
-from libvault.llm.substrings import remove_repeated_passages
+from libvault.llm.substrings import block_of, remove_repeated_passages
 
 
 def texts(seed=1):
@@ -80,6 +80,12 @@ def test_repeated_passages_match_brute_force(make_docs):
         assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in got) == cut(rows)
 
 
+def test_documents_without_an_id_are_spread_over_blocks(make_docs):
+    docs = make_docs([(i, f"text {k}") for i in (None, 7) for k in range(200)])
+    sizes = docs.groupBy("doc_id", block_of("doc_id", "text", 8)).count().collect()
+    assert len(sizes) == 16 and max(r["count"] for r in sizes) < 60
+
+
 def test_empty_tables(make_docs):
     assert near_duplicate_groups(make_docs([])).count() == 0
     assert remove_repeated_passages(make_docs([])).count() == 0

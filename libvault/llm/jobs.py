@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from libvault.llm import secret_scan
 from libvault.llm.decontaminate import find_benchmark_passages
 from libvault.llm.html_text import extract_main_text
+from libvault.llm.licenses import scan_licenses
 from libvault.llm.packing import pack_documents
 from libvault.llm.quality import judge_quality, learn_quality_rules
 from libvault.llm.simhash import near_duplicate_groups
@@ -109,3 +110,18 @@ def secrets_found(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", *[count(kind) for kind in secret_scan.KINDS],
                         F.sha2(secret_scan.spans_text(fixed), 256).alias("base_sha256"),
                         secret_scan.spans_text(F.col("secret_spans")).alias("spans"))
+
+
+def license_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Tell which licenses every document names or carries, and how surely."""
+    found = scan_licenses(read_table(spark, tables, "documents").select("doc_id", "text"))
+    phrases = F.filter("licenses.found", lambda d: d["kind"] == "phrase")
+    starts = F.transform(phrases, lambda d: d["start"])
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda d: d["label"]))), ",")
+
+    return found.select("doc_id", "licenses.n_words", F.size(phrases).cast("bigint").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(phrases).alias("base_labels"), labels(F.col("licenses.found")).alias("labels"),
+                        "licenses.score")

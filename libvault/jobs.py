@@ -282,6 +282,14 @@ def write_read_manifests(spark, tables_dir):
     return manifest_rows(read_manifests(spark, path))
 
 
+def manifest_file_layout(spark, tables_dir):
+    """Save readable manifests as one file per folder and date, and load them from the files."""
+    from libvault.session import scratch_path
+    from libvault.sources.manifests import manifest_file_layout as run
+    return run(_t(spark, tables_dir, "backup_manifests"), scratch_path(spark, "manifest-files"),
+               scratch_path(spark, "refused-manifests"))
+
+
 # Pipelines.
 
 def restore_snapshot(spark, tables_dir):

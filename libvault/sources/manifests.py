@@ -1,4 +1,4 @@
-"""Saving and loading snapshot manifests in the partitioned layout.
+"""Saving and loading snapshot manifests, as a partitioned table or as one file each.
 
 A manifest is a cluster's whole status document for one snapshot date. The
 table layout keeps one JSON-lines file per ``snapshot_date=<d>/cluster_dir=<dir>``
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from libvault.functions.docs import is_valid_json, statuses_length
+from libvault.operators.common import strict_date
+from libvault.sources.artifacts import map_uri
+from libvault.sources.exact_files import read_files, write_files
 
 MANIFEST_TABLE_SCHEMA = ("cluster_id string, cluster_name string, payload string, "
                          "snapshot_date date, cluster_dir string")
@@ -52,80 +55,65 @@ def manifest_rows(manifests: DataFrame) -> DataFrame:
         statuses_length(F.col("payload")).cast("int").alias("n_libraries"))
 
 
-FILE_LAYOUT_SCHEMA = "cluster_dir string, snapshot_date date, path string, written boolean, error string"
-
-
-def _file_writer(root: str, uri_map: dict[str, str] | None):
-    def run(batches):
-        import json
-        import uuid
-
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        from libvault.sources.artifacts import map_uri
-
-        for pdf in batches:
-            out = []
-            for folder, day, payload in zip(pdf["cluster_dir"], pdf["snapshot_date"], pdf["payload"]):
-                day_text = day.isoformat() if hasattr(day, "isoformat") else str(day)
-                path = f"{root.rstrip('/')}/{folder}/{day_text}/{folder}.json"
-                target = map_uri(path, uri_map) if uri_map else path
-                try:
-                    if folder in ("", ".", "..") or "/" in folder:
-                        raise ValueError(f"{path} leaves the backup root")
-                    if target is None:
-                        raise ValueError(f"no mapping for {path}")
-                    fs, p = pafs.FileSystem.from_uri(target)
-                    parent = p.rpartition("/")[0]
-                    fs.create_dir(parent, recursive=True)
-                    text = json.dumps(json.loads(payload), indent=4)
-                    tmp = f"{parent}/.manifest-{uuid.uuid4().hex}.tmp"
-                    with fs.open_output_stream(tmp) as w:
-                        w.write(text.encode("utf-8"))
-                    fs.move(tmp, p)
-                    out.append((folder, day, path, True, None))
-                except Exception as exc:
-                    out.append((folder, day, path, False, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["cluster_dir", "snapshot_date", "path", "written", "error"])
-    return run
-
-
-def write_manifest_files(docs: DataFrame, root: str, uri_map: dict[str, str] | None = None) -> DataFrame:
+def write_manifest_files(docs: DataFrame, root: str, uri_map: dict[str, str] | None = None,
+                         rank: tuple[str, ...] = ("cluster_id", "cluster_name")) -> DataFrame:
     """Save each document as `<root>/<cluster_dir>/<yyyy-MM-dd>/<cluster_dir>.json`.
 
-    The per-cluster file layout other tools expect: indented JSON, one file per
-    folder and date, a rerun replacing the same file. Each file is written by
-    one task (rows are hash-partitioned by folder and date) under a temporary
-    name and renamed into place, so a retried task is harmless; the returned rows
-    say which files were written. A folder name such as `..` that leads out of
-    the root is refused. ``uri_map`` maps URI prefixes to places a
-    worker can open, as for the file copy.
+    The layout that other tools expect: one file per folder and date, holding the
+    document as it is. Documents that list nothing are skipped. Of several for one file
+    the one with the greatest ``rank`` columns is kept. Saving the same documents again
+    changes nothing. ``uri_map`` says where the root is reachable, as for the file copy.
+
+    Returns one row per document to save: `cluster_dir`, `snapshot_date`, `path`,
+    `written`, and `error` for folders that lead out of the root, which are refused.
     """
-    from libvault.session import ship_package
-    ship_package(docs.sparkSession)
     keep = docs.filter(is_valid_json(F.col("payload"))
                        & (F.coalesce(statuses_length(F.col("payload")), F.lit(0)) > 0))
-    rows = _one_per_folder(keep).select("cluster_dir", "snapshot_date", "payload").repartition(
-        max(8, docs.sparkSession.sparkContext.defaultParallelism * 2), "cluster_dir", "snapshot_date")
-    return rows.mapInPandas(_file_writer(root, uri_map), FILE_LAYOUT_SCHEMA)
+    folder = F.col("cluster_dir")
+    path = F.concat_ws("/", folder, F.date_format("snapshot_date", "yyyy-MM-dd"), F.concat(folder, F.lit(".json")))
+    outside = F.exists(F.split(folder, "/"), lambda part: part.isin("", ".", ".."))
+    chosen = keep.groupBy("snapshot_date", "cluster_dir").agg(
+        F.max(F.struct(*rank, "payload")).alias("w")).select("cluster_dir", "snapshot_date", path.alias("path"),
+                                                            outside.alias("outside"), F.col("w.payload").alias("text"))
+    write_files(chosen.filter(~F.col("outside")), map_uri(root, uri_map) if uri_map else root)
+    named = keep.filter(folder.isNotNull() & F.col("snapshot_date").isNotNull()).select(
+        "cluster_dir", "snapshot_date", F.concat(F.lit(root.rstrip("/") + "/"), path).alias("path"),
+        (~outside).alias("written"))
+    return named.distinct().withColumn("error", F.when(~F.col("written"), "leaves the backup root"))
 
 
 def read_manifest_files(spark: SparkSession, location: str) -> DataFrame:
-    """Load manifests from the file layout, keeping files named after their folder.
+    """Load manifests from the file layout: `manifest_path`, `cluster_dir`, `snapshot_date`, `payload`.
 
-    Folder and date come from the path (the original cluster name is not
-    recorded there). The ``binaryFile`` source skips names starting with `_`
-    or `.`, as Spark does for every file source.
+    Everything comes from the files alone. A manifest is a file named after its own
+    folder, as ``write_manifest_files`` names it; other files are left out. The folder name is
+    in the path twice, so its length, and with it names that hold a `/`, follow from the path's.
+    """
+    path = F.col("path")
+    size = F.floor((F.length(path) - len("/yyyy-MM-dd/.json")) / 2).cast("int")
+    folder = F.substring(path, F.lit(1), size)
+    day = F.substring(path, size + 2, F.lit(10))
+    fits = path == F.concat_ws("/", folder, day, F.concat(folder, F.lit(".json")))
+    return (read_files(spark, location).filter((size > 0) & fits)
+            .select(F.concat(F.lit(location.rstrip("/") + "/"), path).alias("manifest_path"),
+                    folder.alias("cluster_dir"), strict_date(day).alias("snapshot_date"),
+                    F.col("text").alias("payload"))
+            .filter("snapshot_date is not null"))
+
+
+def manifest_file_layout(manifests: DataFrame, root: str, refused_path: str) -> DataFrame:
+    """Save manifests under ``root`` in the file layout and load them back from the files.
+
+    Folder names that could lead out of the root (empty, `.`, or holding `/`, `\\` or `..`)
+    are refused and written to the table ``refused_path`` with their manifest's path.
+    Of manifests for one file the newest is kept.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
-             .option("recursiveFileLookup", "true").load(location))
-    parts = F.split(F.col("path"), "/")
-    n = F.size(parts)
-    folder = F.element_at(parts, n - 2)
-    day = F.element_at(parts, n - 1)
-    name = F.element_at(parts, n)
-    return (files.filter(name == F.concat(folder, F.lit(".json")))
-            .select(F.col("path").alias("manifest_path"), folder.alias("cluster_dir"),
-                    F.try_to_date(day, "yyyy-MM-dd").alias("snapshot_date"),
-                    F.col("content").cast("string").alias("payload")))
+    spark = manifests.sparkSession
+    folder = F.col("cluster_dir")
+    unsafe = folder.isin("", ".") | folder.contains("/") | folder.contains("\\") | folder.contains("..")
+    manifests.filter(unsafe).select("manifest_path", "cluster_dir", "snapshot_date").write.parquet(refused_path)
+    write_manifest_files(manifests.filter(~unsafe), root, rank=("written_at", "manifest_path"))
+    found = read_manifest_files(spark, root)
+    return found.select(F.expr(f"substring(manifest_path, {len(root.rstrip('/')) + 2})").alias("file_path"),
+                        "cluster_dir", "snapshot_date", F.col("payload").alias("payload_json"),
+                        statuses_length(F.col("payload")).cast("bigint").alias("n_libraries"))

@@ -34,7 +34,8 @@ PROGRESS_SCHEMA = ("rollout_id bigint, poll_id bigint, poll_ts timestamp, instal
                    "failed bigint, denominator bigint, complete boolean")
 
 
-def _append_import_log(events: DataFrame, import_log: str, run_date: str, table: str | None) -> None:
+def append_import_log(events: DataFrame, import_log: str, run_date: str, table: str | None) -> None:
+    """Append events of import runs to the log folder, in order, also under a table name if given."""
     events = with_sequence(events, ORDER)
     load_id = F.date_trunc("second", F.current_timestamp())
     rows = log_rows_from_events(events, "import", load_id, F.lit(run_date).cast("date"),
@@ -83,7 +84,7 @@ def restore_snapshot(requests: DataFrame, manifests: DataFrame, clusters: DataFr
         who, plan = restore_run(st, manifests, root)
         served = st.filter(F.col("status") == "ok")
         events = import_events(who, plan, poll_counts(served, polls, baselines))
-        _append_import_log(events, import_log, run_date, log_table)
+        append_import_log(events, import_log, run_date, log_table)
     return result
 
 
@@ -97,5 +98,5 @@ def install_from_specs(specs: DataFrame, clusters: DataFrame, *,
         result = materialize(result)
         plan = specs.sparkSession.createDataFrame([], PLAN_SCHEMA)
         events = import_events(manual_run(result), plan, poll_counts(result, polls, baselines))
-        _append_import_log(events, import_log, run_date, log_table)
+        append_import_log(events, import_log, run_date, log_table)
     return result

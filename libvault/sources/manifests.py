@@ -64,7 +64,7 @@ def write_manifest_files(docs: DataFrame, root: str, uri_map: dict[str, str] | N
     the one with the greatest ``rank`` columns is kept. Saving the same documents again
     changes nothing. ``uri_map`` says where the root is reachable, as for the file copy.
 
-    Returns one row per document to save: `cluster_dir`, `snapshot_date`, `path`,
+    Returns one row per document to save: `cluster_id`, `cluster_dir`, `snapshot_date`, `path`,
     `written`, and `error` for folders that lead out of the root, which are refused.
     """
     keep = docs.filter(is_valid_json(F.col("payload"))
@@ -77,7 +77,7 @@ def write_manifest_files(docs: DataFrame, root: str, uri_map: dict[str, str] | N
                                                             outside.alias("outside"), F.col("w.payload").alias("text"))
     write_files(chosen.filter(~F.col("outside")), map_uri(root, uri_map) if uri_map else root)
     named = keep.filter(folder.isNotNull() & F.col("snapshot_date").isNotNull()).select(
-        "cluster_dir", "snapshot_date", F.concat(F.lit(root.rstrip("/") + "/"), path).alias("path"),
+        "cluster_id", "cluster_dir", "snapshot_date", F.concat(F.lit(root.rstrip("/") + "/"), path).alias("path"),
         (~outside).alias("written"))
     return named.distinct().withColumn("error", F.when(~F.col("written"), "leaves the backup root"))
 

@@ -1,158 +1,144 @@
 """Install progress, fleet activity and failure alerts, kept current as polls stream in.
 
-Two stages per stream:
-
-1. A streaming aggregation keyed by `poll_id` keeps, for every poll, the copy
-   received first (ties: the greater status list). It emits a poll whenever
-   its kept copy changes, so a redelivered poll changes nothing and a late
-   copy that was received earlier replaces the kept one.
-2. Each micro-batch stores the changed polls in a versioned poll table and
-   recomputes only the affected keys (rollouts, or clusters and minutes) with
-   the batch operators over the stored polls of those keys. The streamed
-   result therefore equals the batch answer, in any arrival order.
-
-State and tables are keyed by poll and spread over the shuffle partitions;
-no watermark drops late polls. Both outputs are written per batch id, so a
-batch replayed after a restart rewrites its own output.
+Two stateful steps, both in Spark's own state store:
+
+1. A streaming aggregation by `poll_id` keeps the copy of each poll that was received first
+   (ties: the greater status list), and every rollout or window that a copy named.
+2. Each rollout (or cluster and minute) keeps the counts of its polls and the last
+   summary it sent. New polls change only their own keys, and a summary is sent on only
+   if it differs from the last one.
+
+The streamed result equals the batch answer in any order of arrival. No watermark drops
+late polls. Each batch's summaries are written under its id, so a batch that is repeated
+after a restart rewrites its own output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from libvault.operators import progress as batch
-from libvault.streaming.sink import read_current, run_available
-
-POLL_SCHEMA = ("poll_id bigint, rollout_id bigint, cluster_id string, poll_ts timestamp, "
-               "received_at timestamp, statuses array<string>")
-PROGRESS_SCHEMA = ("rollout_id bigint, cluster_id string, n_polls bigint, completed_at timestamp, "
-                   "installed bigint, failed bigint, denominator bigint, gone boolean")
-MINUTE_SCHEMA = ("cluster_id string, window_start timestamp, n_polls bigint, n_rollouts bigint, "
-                 "installed bigint, failed bigint, pending bigint, gone boolean")
-ALERT_SCHEMA = ("rollout_id bigint, cluster_id string, first_failed_ts timestamp, failed bigint, "
-                "gone boolean")
-
-
-def first_copies(polls: DataFrame, with_statuses_only: bool) -> DataFrame:
-    """Streaming: per poll_id, the copy received first (ties: greater statuses)."""
-    if with_statuses_only:
-        polls = polls.filter(F.col("statuses").isNotNull())
-    pick = F.max(F.struct((-F.unix_micros("received_at")).alias("neg"), "statuses", "rollout_id",
-                          "cluster_id", "poll_ts", "received_at"))
-    return (polls.groupBy("poll_id").agg(pick.alias("p"))
-            .select("poll_id", "p.rollout_id", "p.cluster_id", "p.poll_ts", "p.received_at",
-                    "p.statuses"))
+from libvault.functions.status import count_other, count_status
+from libvault.session import ship_package
+from libvault.streaming.sink import VersionedUpsert, keyed_state, read_current, run_available
 
+# Times are microseconds since 1970 in state and in stored summaries.
+POLL = ("poll_id bigint, rollout_id bigint, cluster_id string, poll_ts bigint, installed bigint, "
+        "failed bigint, pending bigint, other bigint, size bigint, given bigint")
+PROGRESS = ("cluster_id string, n_polls bigint, completed_at bigint, installed bigint, failed bigint, "
+            "denominator bigint")
+MINUTE = "n_polls bigint, n_rollouts bigint, installed bigint, failed bigint, pending bigint"
+ALERT = "cluster_id string, first_failed_ts bigint, failed bigint"
 
-def _versions(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame | None:
-    try:
-        v = spark.read.schema(f"{schema}, batch_id bigint").parquet(path).filter(
-            F.col("batch_id") < before)
-        v.limit(1).count()
-        return v
-    except AnalysisException:
-        return None
 
+def first_copies(polls: DataFrame, key: Column, with_statuses_only: bool) -> DataFrame:
+    """Per `poll_id` the counts of its first copy, one row for each ``key`` that any copy had.
 
-def _latest(versions: DataFrame, keys: list[str]) -> DataFrame:
-    newest = versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(newest, keys + ["batch_id"], "left_semi").drop("batch_id")
-
-
-class RecomputeAffected:
-    """``foreachBatch`` step: store changed polls, recompute the keys they touch.
-
-    ``key_of`` maps polls to `poll_id` plus the key columns. Only result rows
-    that differ from what earlier batches wrote are written, so an unchanged
-    rollout or alert is not delivered again.
+    ``key`` is a struct of columns with names of their own. `here` says whether the first
+    copy has that key; elsewhere the poll must be forgotten.
     """
-
-    def __init__(self, polls_path: str, out_path: str, keys: list[str],
-                 key_of: Callable[[DataFrame], DataFrame],
-                 compute: Callable[[DataFrame], DataFrame], out_schema: str):
-        self.polls_path, self.out_path = polls_path.rstrip("/"), out_path.rstrip("/")
-        self.keys, self.key_of, self.compute = keys, key_of, compute
-        self.out_schema = out_schema
-        self.out_columns = [c.split(" ")[0] for c in out_schema.split(", ")]
-
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.select(*[c.split(" ")[0] for c in POLL_SCHEMA.split(", ")])
-        earlier = _versions(spark, self.polls_path, POLL_SCHEMA, batch_id)
-        touched = self.key_of(changed).select(*self.keys)
-        if earlier is not None:
-            narrow = earlier.select("poll_id", "rollout_id", "cluster_id", "poll_ts", "batch_id")
-            old = _latest(narrow.join(changed.select("poll_id"), "poll_id", "left_semi"), ["poll_id"])
-            touched = touched.unionByName(self.key_of(old).select(*self.keys))
-        touched = touched.distinct()
-        changed.write.mode("overwrite").parquet(f"{self.polls_path}/batch_id={batch_id}")
-        stored = spark.read.schema(f"{POLL_SCHEMA}, batch_id bigint").parquet(self.polls_path).filter(
-            F.col("batch_id") <= batch_id)
-        # Choose each poll's newest version on narrow columns (no status lists),
-        # then read full rows only for the polls of the touched keys.
-        narrow = stored.select("poll_id", "rollout_id", "cluster_id", "poll_ts", "batch_id")
-        newest = narrow.groupBy("poll_id").agg(F.max("batch_id").alias("batch_id"))
-        current_ids = narrow.join(newest, ["poll_id", "batch_id"], "left_semi")
-        wanted = (self.key_of(current_ids.drop("batch_id")).join(touched, self.keys, "left_semi")
-                  .select("poll_id").distinct()
-                  .join(current_ids.select("poll_id", "batch_id"), "poll_id"))
-        subset = stored.join(wanted, ["poll_id", "batch_id"], "left_semi").drop("batch_id")
-        result = self.compute(subset).join(touched, self.keys, "left_semi")
-        gone = (touched.join(result.select(*self.keys), self.keys, "left_anti")
-                .withColumn("gone", F.lit(True)))
-        out = (result.withColumn("gone", F.lit(False))
-               .unionByName(gone, allowMissingColumns=True).select(*self.out_columns))
-        before = _versions(spark, self.out_path, self.out_schema, batch_id)
-        if before is not None:
-            prev = _latest(before, self.keys).alias("prev")
-            same = F.lit(True)
-            for c in self.out_columns:
-                same = same & out[c].eqNullSafe(prev[c])
-            out = out.join(prev, same, "left_anti")
-            was_there = _latest(before, self.keys).filter(~F.col("gone")).select(*self.keys)
-            out = out.filter(~F.col("gone")).unionByName(
-                out.filter(F.col("gone")).join(was_there, self.keys, "left_semi"))
-        else:
-            out = out.filter(~F.col("gone"))
-        out.write.mode("overwrite").parquet(f"{self.out_path}/batch_id={batch_id}")
-
-
-def _run(spark, polls, with_statuses_only, work, keys, key_of, compute, schema):
-    sink = RecomputeAffected(f"{work}/polls", f"{work}/out", keys, key_of, compute, schema)
-    q = first_copies(polls, with_statuses_only).writeStream.outputMode("update").foreachBatch(sink)
-    run_available(q, f"{work}/checkpoint")
-    current = read_current(spark, f"{work}/out", schema, keys)
-    return current.filter(~F.col("gone")).drop("gone")
-
-
-def _by_rollout(polls: DataFrame) -> DataFrame:
-    return polls.select("poll_id", "rollout_id")
-
-
-def _by_minute(polls: DataFrame) -> DataFrame:
-    return polls.select("poll_id", "cluster_id",
-                        F.window("poll_ts", "1 minute").start.alias("window_start"))
-
-
-def run_progress_stream(spark: SparkSession, polls: DataFrame, baselines: DataFrame,
-                        work: str) -> DataFrame:
+    if with_statuses_only:
+        polls = polls.filter(F.col("statuses").isNotNull())
+    copy = F.struct((-F.unix_micros("received_at")).alias("neg"), "statuses", "rollout_id", "cluster_id",
+                    "poll_ts", key.alias("key"))
+    kept = polls.groupBy("poll_id").agg(F.max(copy).alias("p"), F.collect_set(key).alias("keys"))
+    listed = F.coalesce("p.statuses", F.array().cast("array<string>"))
+    return kept.select(
+        "poll_id", "p.rollout_id", "p.cluster_id", F.unix_micros("p.poll_ts").alias("poll_ts"),
+        *[count_status(listed, name).alias(name) for name in ("installed", "failed", "pending")],
+        count_other(listed).alias("other"), F.size(listed).cast("bigint").alias("size"),
+        F.col("p.key").alias("own"), F.explode("keys").alias("key")
+    ).withColumn("here", F.col("key") == F.col("own")).select("*", "key.*").drop("key", "own")
+
+
+def completion(polls: list[Row]) -> tuple:
+    """A rollout's polls counted, and its earliest complete poll with its counts."""
+    first = min(polls, key=lambda p: (p.poll_ts, p.poll_id))
+    baseline = first.size if first.given is None else first.given
+    done = min((p for p in polls if p.installed + p.failed == baseline - p.other),
+               key=lambda p: (p.poll_ts, p.poll_id), default=None)
+    found = (done.poll_ts, done.installed, done.failed, baseline - done.other) if done else (None,) * 4
+    return first.cluster_id, len(polls), *found
+
+
+def minute(polls: list[Row]) -> tuple:
+    """Polls, rollouts and status counts of one window."""
+    return len(polls), len({p.rollout_id for p in polls}), *[sum(p[c] for p in polls)
+                                                            for c in ("installed", "failed", "pending")]
+
+
+def alert(polls: list[Row]) -> tuple | None:
+    """The first poll that shows a failed library, if any."""
+    first = min((p for p in polls if p.failed), key=lambda p: (p.poll_ts, p.poll_id), default=None)
+    return first and (first.cluster_id, first.poll_ts, first.failed)
+
+
+class KeyedPolls(StatefulProcessor):
+    """Keeps the polls of one key and sends its summary on when that changes."""
+
+    def __init__(self, keys: list[str], summary: Callable[[list[Row]], tuple | None], schema: str):
+        self.keys, self.summary, self.schema = keys, summary, schema
+        self.names = [c.split()[0] for c in schema.split(", ")]
+        self.columns = [c.split()[0] for c in POLL.split(", ")]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.polls = handle.getValueState("polls", f"polls array<struct<{POLL}>>")
+        self.sent = handle.getValueState("sent", self.schema)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        known = {p[0]: tuple(p) for p in self.polls.get()[0]} if self.polls.exists() else {}
+        for row in rows:
+            known.pop(row.poll_id, None)
+            if row.here:
+                known[row.poll_id] = tuple(row[c] for c in self.columns)
+        self.polls.update((list(known.values()),))
+        poll = Row(*self.columns)
+        new = self.summary([poll(*p) for p in known.values()]) if known else None
+        old = tuple(self.sent.get()) if self.sent.exists() else None
+        if new != old:
+            self.sent.update(new) if new else self.sent.clear()
+            values = dict(zip(self.names, new or [None] * len(self.names)))
+            yield Row(**dict(zip(self.keys, key)), **values, gone=new is None)
+
+    def close(self) -> None:
+        pass
+
+
+def _run(spark: SparkSession, polls: DataFrame, work: str, keys: str, summary: Callable, schema: str) -> DataFrame:
+    """Run the stream over all polls that have arrived, and read what is current."""
+    names = [c.split()[0] for c in keys.split(", ")]
+    result = f"{keys}, {schema}, gone boolean"
+    if "given" not in polls.columns:
+        polls = polls.withColumn("given", F.lit(None).cast("bigint"))
+    ship_package(spark)
+    with keyed_state(spark):
+        current = polls.groupBy(*names).transformWithState(KeyedPolls(names, summary, schema), result, "update", "None")
+        query = current.writeStream.outputMode("update").foreachBatch(VersionedUpsert(f"{work}/out"))
+        run_available(query, f"{work}/checkpoint")
+    found = read_current(spark, f"{work}/out", result, names).filter(~F.col("gone")).drop("gone")
+    times = {c: F.timestamp_micros(c) for c in ("completed_at", "first_failed_ts", "window_start") if c in found.columns}
+    return found.withColumns(times)
+
+
+def run_progress_stream(spark: SparkSession, polls: DataFrame, baselines: DataFrame, work: str) -> DataFrame:
     """Per-rollout completion as in the batch job, maintained by a stream."""
-    def compute(p):
-        return batch.install_completion(p, baselines)
-    return _run(spark, polls, True, work, ["rollout_id"], _by_rollout, compute, PROGRESS_SCHEMA)
+    given = baselines.select("rollout_id", F.col("baseline").alias("given"))
+    rows = first_copies(polls, F.struct(F.col("rollout_id").alias("rollout")), True).join(given, "rollout_id", "left")
+    return _run(spark, rows, work, "rollout bigint", completion, PROGRESS).withColumnRenamed("rollout", "rollout_id")
 
 
 def run_minute_stream(spark: SparkSession, polls: DataFrame, work: str) -> DataFrame:
     """One-minute activity per target cluster, maintained by a stream."""
-    return _run(spark, polls, False, work, ["cluster_id", "window_start"], _by_minute,
-                batch.progress_per_minute, MINUTE_SCHEMA)
+    key = F.struct(F.col("cluster_id").alias("cluster"), F.unix_micros(F.date_trunc("minute", "poll_ts")).alias("window_start"))
+    rows = first_copies(polls, key, False)
+    return _run(spark, rows, work, "cluster string, window_start bigint", minute, MINUTE).withColumnRenamed(
+        "cluster", "cluster_id")
 
 
 def run_alert_stream(spark: SparkSession, polls: DataFrame, work: str) -> DataFrame:
     """First failing poll per rollout; an alert is written again only when it changes."""
-    return _run(spark, polls, True, work, ["rollout_id"], _by_rollout,
-                batch.rollout_alerts, ALERT_SCHEMA)
+    rows = first_copies(polls, F.struct(F.col("rollout_id").alias("rollout")), True)
+    return _run(spark, rows, work, "rollout bigint", alert, ALERT).withColumnRenamed("rollout", "rollout_id")

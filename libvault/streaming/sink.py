@@ -9,9 +9,33 @@ whose newest rows are all tombstones (a null ``pos`` or marker) has no rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Processors of keyed state need RocksDB. Spark refuses one stateful step after another because
+# rows behind a watermark might get lost; the streams here have no watermark, so none can.
+_KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Settings for streams with keyed state and no watermark; afterwards the session has its own again."""
+    before = {name: spark.conf.get(name, None) for name in _KEYED_STATE}
+    for name, value in _KEYED_STATE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
 
 class VersionedUpsert:
     """``foreachBatch`` function that stores each batch's changed rows."""

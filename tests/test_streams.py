@@ -56,7 +56,7 @@ def test_progress_streams_equal_batch_after_restart(spark, scratch):
     again = run_alert_stream(spark, stream(), f"{work}/a")
     assert _rows(again, want_a.columns) == _rows(want_a, want_a.columns)
     versions = spark.read.parquet(f"{work}/a/out")
-    cols = ["rollout_id", "cluster_id", "first_failed_ts", "failed"]
+    cols = ["rollout", "cluster_id", "first_failed_ts", "failed"]
     assert versions.count() == versions.select(*cols).distinct().count()
 
 

@@ -392,6 +392,15 @@ def stream_current_inventory(spark, tables_dir):
     return run_inventory_stream(spark, stream_table(spark, tables_dir, "library_status_docs"), out, ck)
 
 
+def continuous_backup(spark, tables_dir):
+    """One snapshot per cluster and day, kept by a stream over status responses, with files newly needed."""
+    from libvault.session import scratch_path
+    from libvault.sources.tables import stream_table
+    from libvault.streaming.backup import run_backup_stream
+    return run_backup_stream(spark, stream_table(spark, tables_dir, "library_status_docs"),
+                             scratch_path(spark, "continuous-backup"))
+
+
 # Fleet analytics.
 
 def library_presence_history(spark, tables_dir):

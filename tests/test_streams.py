@@ -84,3 +84,53 @@ def test_presence_history_merge_handles_late_fetches(spark, scratch):
     assert _rows(merged, cols) == want
     again = merge_presence_history(spark, docs, f"{scratch}/log", f"{scratch}/history", buckets=8)
     assert _rows(again, cols) == want
+
+
+def test_backup_history_is_the_same_in_any_order_and_after_restarts(spark, scratch):
+    from libvault.functions.docs import is_valid_json
+    from libvault.sources.manifests import read_manifest_files
+    from libvault.streaming.backup import read_copy_plan, run_backup_stream
+    docs = read_table(spark, data_dir("sf0.001"), "library_status_docs")
+    _publish(docs, f"{scratch}/once")
+
+    def run(name):
+        stream = stream_parquet(spark, f"{scratch}/{name}/in", SCHEMAS["library_status_docs"], 1)
+        rows = run_backup_stream(spark, stream, f"{scratch}/{name}/work")
+        return (_rows(rows, rows.columns),
+                _rows(plan := read_copy_plan(spark, f"{scratch}/{name}/work"), plan.columns))
+
+    want = run("once")
+    for chunk in _chunks(docs, ["fetched_at", "fetch_id"], 3, reverse=True):
+        _publish(chunk, f"{scratch}/late")
+        got = run("late")
+    assert got == want == run("late")
+    assert sum(r[5] for r in want[0]) == len(want[1]) > 0
+
+    by_fetch = {r.fetch_id: r.payload for r in docs.collect()}
+    saved = {(r.cluster_dir, canon(r.snapshot_date)): r.payload
+             for r in read_manifest_files(spark, f"{scratch}/late/work/manifests").collect()}
+    assert saved == {(r[0], r[1]): by_fetch[r[2]] for r in want[0]}
+    bad = spark.read.parquet(f"{scratch}/late/work/quarantine")
+    assert bad.count() == docs.filter(~is_valid_json(F.col("payload"))).count() > 0
+
+
+def test_late_response_changes_its_day_and_what_later_days_need(spark, scratch):
+    import datetime as dt
+    import json
+
+    from libvault.streaming.backup import read_copy_plan, run_backup_stream
+
+    def publish(fetch, day, hour, *files):
+        at = dt.datetime(2024, 1, day, hour)
+        text = json.dumps({"library_statuses": [{"library": {"jar": f"dbfs:/{f}"}} for f in files]})
+        _publish(spark.createDataFrame([(fetch, "c", at, at, text)], SCHEMAS["library_status_docs"]), scratch)
+        stream = stream_parquet(spark, f"{scratch}/in", SCHEMAS["library_status_docs"])
+        rows = {r.snapshot_date.day: (r.fetch_id, r.n_files, r.n_new_files)
+                for r in run_backup_stream(spark, stream, f"{scratch}/work").collect()}
+        return rows, sorted((r.snapshot_date.day, r.src[6:]) for r in read_copy_plan(spark, f"{scratch}/work").collect())
+
+    publish(1, 2, 12, "a", "b")
+    assert publish(2, 3, 12, "b", "c") == ({2: (1, 2, 2), 3: (2, 2, 1)}, [(2, "a"), (2, "b"), (3, "c")])
+    assert publish(3, 2, 13, "c") == ({2: (3, 1, 1), 3: (2, 2, 1)}, [(2, "c"), (3, "b")])
+    assert publish(4, 2, 11, "x") == ({2: (3, 1, 1), 3: (2, 2, 1)}, [(2, "c"), (3, "b")])
+    assert publish(5, 1, 1, "b") == ({1: (5, 1, 1), 2: (3, 1, 1), 3: (2, 2, 0)}, [(1, "b"), (2, "c")])

@@ -474,3 +474,32 @@ def restore_copy_coverage(spark, tables_dir):
                                          _t(spark, tables_dir, "backup_manifests"),
                                          _t(spark, tables_dir, "compute_clusters"),
                                          _t(spark, tables_dir, "export_audit"))
+
+
+# Recovery and repair.
+
+def recover_fleet(spark, tables_dir):
+    """Rebuild every cluster from its newest readable backup; lost libraries go to a table of their own."""
+    from libvault.operators.recovery import recover_fleet as run
+    from libvault.session import scratch_path
+    return run(_t(spark, tables_dir, "compute_clusters"), _t(spark, tables_dir, "backup_manifests"),
+               _t(spark, tables_dir, "storage_objects"), scratch_path(spark, "lost-libraries"))
+
+
+def install_preflight(spark, tables_dir):
+    from libvault.operators.recovery import install_preflight as run
+    return run(_t(spark, tables_dir, "manual_specs"), _t(spark, tables_dir, "compute_clusters"),
+               _t(spark, tables_dir, "library_status_docs"))
+
+
+def audit_rebuild_from_outcomes(spark, tables_dir):
+    """Compare logged copies with persisted outcomes; missing log rows go to a table of their own."""
+    from libvault.operators.audit_repair import audit_rebuild_from_outcomes as run
+    from libvault.session import scratch_path
+    return run(_t(spark, tables_dir, "copy_outcomes"), _t(spark, tables_dir, "copy_audit"),
+               scratch_path(spark, "missing-log-rows"))
+
+
+def restore_postmortem(spark, tables_dir):
+    from libvault.operators.audit_repair import restore_postmortem as run
+    return run(_t(spark, tables_dir, "import_audit"), _t(spark, tables_dir, "copy_outcomes"))

@@ -22,7 +22,8 @@ FILE_TYPES = ("jar", "whl", "egg", "requirements")
 KNOWN_TYPES = FILE_TYPES + ("maven", "pypi", "cran")
 
 
-def _entries_with_library(manifests: DataFrame) -> DataFrame:
+def restorable_entries(manifests: DataFrame) -> DataFrame:
+    """Every non-null library of each readable manifest, with its position and own JSON text."""
     readable = manifests.filter(is_valid_json(F.col("payload")))
     rows = readable.select("manifest_path", "cluster_dir", "snapshot_date",
                            F.posexplode(library_statuses(F.col("payload"))).alias("pos", "entry"))
@@ -41,7 +42,7 @@ def plan_restore(manifests: DataFrame, root: str = BACKUP_ROOT,
     its backup copy with the export's own file name; failed files keep their
     original URI, and everything else passes through unchanged.
     """
-    e = _entries_with_library(manifests)
+    e = restorable_entries(manifests)
     from_backup = not_failed(F.col("status")) & is_file_value(F.col("lib_value"), F.col("is_string"))
     e = e.withColumn("from_backup", from_backup)
     e = e.withColumn("restored", F.when(from_backup, backup_path(
@@ -59,7 +60,7 @@ def plan_restore_legacy(manifests: DataFrame, root: str = "/lib-backups") -> Dat
     """The original restore paths, quirks kept: the source's scheme before the
     root, spaces in file names turned into `_`, and failed files pointed at a
     backup that was never written."""
-    e = _entries_with_library(manifests)
+    e = restorable_entries(manifests)
     v = F.col("lib_value")
     legacy = F.concat(F.substring_index(v, ":", 1), F.lit(":"), F.lit(root), F.lit("/"),
                       F.col("cluster_dir"), F.lit("/"),

@@ -32,7 +32,10 @@ SCHEMAS = {
     "import_audit": ("unique_identifier string, record_timestamp timestamp, source_cluster string, "
                      "target_cluster string, import_date date, path string, type string, "
                      "message string, load_id timestamp, action string"),
+    "copy_outcomes": ("outcome_id bigint, load_id timestamp, cluster_id string, cluster_name string, pos int, "
+                      "src string, dst string, outcome string, error string, finished_at timestamp"),
 }
+SCHEMAS["copy_audit"] = SCHEMAS["export_audit"]
 
 
 def table_path(tables_dir: str, name: str) -> str:

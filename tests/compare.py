@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["compute_clusters", "library_status_docs", "backup_manifests", "storage_objects",
           "restore_requests", "manual_specs", "install_polls", "poll_baselines",
-          "export_audit", "import_audit"]
+          "export_audit", "import_audit", "copy_outcomes", "copy_audit"]
 
 
 def canon(v):

@@ -6,48 +6,40 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from libvault.llm.tokens import END_OF_DOCUMENT, encoder, tokenizer_file
-from libvault.session import saved, ship_package
+from libvault.llm.tokens import END_OF_DOCUMENT, Encoder, encoder, tokenizer_file
+from libvault.llm.words import parts_of
+from libvault.session import ship_package
 
-_SALT_ROWS = 2048
+PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PART_BYTES = 1 << 20
 
 
-def document_pieces(docs: DataFrame, length: int, tokenizer: str) -> DataFrame:
-    """Cut every document into pieces of ``length`` ids and a shorter last one.
+def cut_documents(batches: Iterator[pa.RecordBatch], encode: Encoder, length: int) -> Iterator[pa.Table]:
+    """Cut documents (``doc_id``, ``text``) into pieces of ``length`` ids and a shorter last one.
 
-    A document is its text's ids and a final id 0; a null text has that id only.
-    Columns: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, the ids as
-    little-endian unsigned 32-bit values.
+    A document is its text's ids and a final id 0; a null text has that id only. Pieces have
+    the columns of ``PIECE``, with ids as little-endian unsigned 32-bit values.
     """
-    ship_package(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
-                texts = [t or "" for t in part["text"].to_pylist()]
-                row, start, size, total, ids = [], [], [], [], []
-                for i, found in enumerate(encode(texts)):
-                    found += end
-                    for at in range(0, len(found), 4 * length):
-                        ids.append(found[at:at + 4 * length])
-                        row.append(i)
-                        start.append(at // 4)
-                        size.append(len(ids[-1]) // 4)
-                        total.append(len(found) // 4)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(row, pa.int64())), pa.array(start, pa.int64()),
-                     pa.array(size, pa.int64()), pa.array(total, pa.int64()), pa.array(ids, pa.binary())],
-                    ["doc_id", "start", "length", "doc_tokens", "ids"])
-
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")
-                       ).mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
+    for batch in batches:
+        for part in parts_of(batch["text"], _PART_BYTES) if batch.num_rows else ():
+            docs, (found, bounds) = batch[part], encode(batch["text"][part])
+            n = np.arange(docs.num_rows)
+            ids = np.full(len(found) + len(n), END_OF_DOCUMENT, "<u4")
+            ids[np.arange(len(found)) + np.repeat(n, np.diff(bounds))] = found
+            first = bounds + np.arange(len(bounds))
+            tokens = np.diff(first)
+            pieces = -(-tokens // length)
+            row = np.repeat(n, pieces)
+            start = length * (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+            at = np.append(first[row] + start, len(ids))
+            yield pa.table({
+                "doc_id": docs["doc_id"].take(pa.array(row)), "start": start, "length": np.diff(at), "doc_tokens": tokens[row],
+                "ids": pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(4 * at), pa.py_buffer(ids)])})
 
 
 def fillings(length: int) -> np.ndarray:
@@ -131,56 +123,75 @@ class PackingPlan:
                 np.where(rest, at % self.length, run[:, 3]))
 
 
-def pack_documents(docs: DataFrame, length: int = 1024, tokenizer: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of ``length`` ids; only the last can have room left.
+def place_pieces(pieces: pa.Table, length: int) -> pa.Table:
+    """Put pieces into sequences, cutting some at window ends; adds ``sequence_id`` (from 0) and ``offset``."""
+    size = pieces["length"].to_numpy()
+    plan = PackingPlan(length, np.bincount(size, minlength=length + 1))
+    order = np.argsort(size, kind="stable")
+    ordered = size[order]
+    rank = np.empty_like(size)
+    rank[order] = np.arange(len(size)) - np.searchsorted(ordered, ordered)
+    sequence, offset = plan.place(size, rank)
+    first = np.minimum(size, length - offset)
+    cut = np.flatnonzero(first < size)
+    row = np.concatenate([np.arange(len(size)), cut])
+    skipped = np.concatenate([np.zeros(len(size), np.int64), first[cut]])
+    kept = np.concatenate([first, (size - first)[cut]])
+    ids = pieces["ids"].to_pylist()
+    return pa.table({
+        "doc_id": pieces["doc_id"].take(pa.array(row)), "start": pieces["start"].to_numpy()[row] + skipped, "length": kept,
+        "doc_tokens": pieces["doc_tokens"].take(pa.array(row)),
+        "ids": pa.array([ids[i][4 * a:4 * (a + n)] for i, a, n in zip(row.tolist(), skipped.tolist(), kept.tolist())], pa.large_binary()),
+        "sequence_id": np.concatenate([sequence, sequence[cut] + 1]),
+        "offset": np.concatenate([offset, np.zeros(len(cut), np.int64)])})
+
+
+def pack_documents(docs: DataFrame, length: int = 1024, tokenizer: str | None = None,
+                   special_as_text: bool = False, block_ids: int = 2_000_000) -> DataFrame:
+    """Pack all documents into sequences of ``length`` ids; only the last one of each task can have room left.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it),
     ``length``, ``doc_tokens``, ``ids``, ``sequence_id`` and ``offset`` in the sequence.
-    ``tokenizer`` is a definition as :func:`tokenizer_file` returns it.
+    ``tokenizer`` is a definition as :func:`tokenizer_file` returns it; ``special_as_text`` is
+    explained at :func:`~libvault.llm.tokens.encoder`.
 
-    Whole windows of a document fill sequences of their own. The lengths of the
-    last pieces form a histogram of at most ``length`` numbers, for which the
-    driver solves how often each two- or three-piece filling is used. What
-    rounding leaves over is laid end to end and cut at window ends. Pieces of a
-    length are ranked within salted groups of a bounded size, so any number of
-    copies of a document spread over tasks.
+    Every task packs the documents it reads, ``block_ids`` ids at a time, so no text or id moves
+    between tasks and memory is bounded. Whole windows of a document fill sequences of their own.
+    The lengths of the last pieces form a histogram, for which each two- or three-piece filling
+    gets a count by non-negative least squares. What rounding leaves over is laid end to end
+    and cut at window ends; what does not fill a sequence goes on into the next block.
+    Sequence ids are unique and grow within a task, with gaps between tasks.
 
     Null and empty texts are packed as a lone final id; repeated rows and rows
     without an id are packed like any others.
     """
-    pieces = saved(document_pieces(docs, length, tokenizer or tokenizer_file()), "pieces")
-    sizes = pieces.groupBy("length").count().toPandas()
-    histogram = np.zeros(length + 1, np.int64)
-    histogram[sizes["length"]] = sizes["count"]
-    plan = docs.sparkSession.sparkContext.broadcast(PackingPlan(length, histogram))
-
-    salts = int(histogram.max() // _SALT_ROWS) + 1
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts)))
-    in_turn = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    before = (salted.groupBy("length", "salt").count()
-              .select("length", "salt", F.coalesce(F.sum("count").over(in_turn), F.lit(0)).alias("before")))
-    own = Window.partitionBy("length", "salt").orderBy("doc_id", "start")
-    ranked = (salted.withColumn("place", F.row_number().over(own)).join(before, ["length", "salt"])
-              .withColumn("rank", F.col("before") + F.col("place") - 1))
-
-    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, rank = (batch[c].to_numpy(zero_copy_only=False) for c in ("length", "rank"))
-            sequence, offset = plan.value.place(size, rank)
-            first = np.minimum(size, length - offset)
-            cut = np.flatnonzero(first < size)
-            row = np.concatenate([np.arange(len(size)), cut])
-            ids = batch["ids"].to_pylist()
-            parts = [x[:4 * n] for x, n in zip(ids, first.tolist())] + [ids[i][4 * first[i]:] for i in cut]
-            skipped = np.concatenate([np.zeros(len(size), np.int64), first[cut]])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(row)),
-                 pa.array(batch["start"].to_numpy(zero_copy_only=False)[row] + skipped),
-                 pa.array(np.concatenate([first, (size - first)[cut]])), batch["doc_tokens"].take(pa.array(row)),
-                 pa.array(parts, pa.binary()), pa.array(np.concatenate([sequence, sequence[cut] + 1])),
-                 pa.array(np.concatenate([offset, np.zeros(len(cut), np.int64)]))],
-                ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"])
-
-    return ranked.select("doc_id", "start", "length", "doc_tokens", "ids", "rank").mapInArrow(
-        put, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, "
-             "sequence_id bigint, offset bigint")
+    ship_package(docs.sparkSession)
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer or tokenizer_file())
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_id = TaskContext.get().partitionId() << 33
+        held: list[pa.Table] = []
+
+        def place(last: bool) -> pa.Table:
+            nonlocal next_id
+            placed = place_pieces(pa.concat_tables(held), length)
+            held.clear()
+            sequence = placed["sequence_id"].to_numpy()
+            open_ = placed["length"].to_numpy()[sequence == sequence.max()].sum() < length
+            if open_ and not last:
+                full = sequence < sequence.max()
+                held.append(placed.filter(pa.array(~full)).drop(["sequence_id", "offset"]))
+                placed, sequence = placed.filter(pa.array(full)), sequence[full]
+            placed = placed.set_column(5, "sequence_id", pa.array(sequence + next_id))
+            next_id += int(sequence.max(initial=-1)) + 1
+            return placed.cast(pa.schema([f.with_type(pa.binary()) if f.name == "ids" else f for f in placed.schema]))
+
+        for pieces in cut_documents(batches, encoder(definition.value, special_as_text), length):
+            held.append(pieces)
+            if sum(pc.sum(table["length"]).as_py() for table in held) >= block_ids:
+                yield from place(False).to_batches()
+        if held:
+            yield from place(True).to_batches()
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")
+                       ).mapInArrow(pack, PIECE + ", sequence_id bigint, offset bigint")

@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from libvault.llm.packing import document_pieces
-from libvault.llm.tokens import END_OF_DOCUMENT, tokenizer_file
-from libvault.session import saved
+from libvault.llm.packing import cut_documents
+from libvault.llm.tokens import END_OF_DOCUMENT, encoder, tokenizer_file
+from libvault.session import saved, ship_package
 
 _LAYOUT = ("ids binary, cumulative_lengths array<int>, position_resets array<int>, "
            "doc_ids array<bigint>, starts array<bigint>")
+_ROWS_AT_ONCE = 512
 
 
 class CapacityTree:
@@ -85,19 +86,27 @@ def write_token_matrices(docs: DataFrame, length: int = 2048, tokenizer: str | N
     memory is bounded and no document moves between tasks. Null and empty texts
     are a lone final id; repeated rows are packed again; an empty table gives none.
     """
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer or tokenizer_file())
+    ship_package(docs.sparkSession)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces: list[tuple] = []
-        for batch in batches:
-            pieces += zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "length", "ids")))
+        for table in cut_documents(batches, encoder(definition.value), length):
+            pieces += zip(*(table[c].to_pylist() for c in ("doc_id", "start", "length", "ids")))
             while len(pieces) >= block_pieces:
-                yield matrix(pieces[:block_pieces])
+                yield from matrix(pieces[:block_pieces])
                 pieces = pieces[block_pieces:]
         if pieces:
-            yield matrix(pieces)
+            yield from matrix(pieces)
 
-    def matrix(pieces: list[tuple]) -> pa.RecordBatch:
-        rows = best_fit_decreasing([p[2] for p in pieces], length)
+    def matrix(pieces: list[tuple]) -> Iterator[pa.RecordBatch]:
         fill = np.full(length, END_OF_DOCUMENT, "<u4").tobytes()
+        packed = best_fit_decreasing([p[2] for p in pieces], length)
+        # A few rows at a time go back to Spark, which holds each batch more than once.
+        for at in range(0, len(packed), _ROWS_AT_ONCE):
+            yield rows_of(pieces, packed[at:at + _ROWS_AT_ONCE], fill)
+
+    def rows_of(pieces: list[tuple], rows: list[list[int]], fill: bytes) -> pa.RecordBatch:
         ends = [np.cumsum([0] + [pieces[i][2] for i in row]).tolist() for row in rows]
         return pa.RecordBatch.from_arrays(
             [pa.array([b"".join(pieces[i][3] for i in row) + fill[4 * end[-1]:]
@@ -107,7 +116,8 @@ def write_token_matrices(docs: DataFrame, length: int = 2048, tokenizer: str | N
              pa.array([[pieces[i][1] for i in row] for row in rows], pa.list_(pa.int64()))],
             ["ids", "cumulative_lengths", "position_resets", "doc_ids", "starts"])
 
-    packed = document_pieces(docs, length, tokenizer or tokenizer_file()).drop("doc_tokens").mapInArrow(pack, _LAYOUT)
+    packed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")
+                         ).mapInArrow(pack, _LAYOUT)
     return saved(packed.withColumn("row_id", F.monotonically_increasing_id()), "token-matrices", path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from libvault.llm.words import Words, by_parts, mix, split_words
+from libvault.llm.words import Words, by_parts, mix, parts_of, split_words
 from libvault.session import ship_package
 
 WINDOW, STEP, HIDDEN = 64, 32, 8
@@ -45,16 +45,21 @@ def _units(words: Words, chosen: np.ndarray) -> list[tuple[np.ndarray, np.ndarra
     return [(i, (keys % np.uint64(_TABLE)).astype(np.int64)) for i, keys in out]
 
 
-def count_evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Log-odds of toxic texts for each unit, from the texts that have it; a row per input."""
-    out = np.zeros((N_INPUTS, _TABLE), np.float32)
-    text = words.text
+def count_evidence(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Log-odds of toxic texts for each unit, from the texts that have it; a row per input.
+
+    Texts are counted a megabyte at a time, since every run of bytes in them is a unit.
+    """
     n = np.array([(~toxic).sum(), toxic.sum()], float)
-    for row, (owner, place) in enumerate(_units(words, np.arange(len(words.hash)))):
-        seen = np.unique(text[owner] * np.int64(_TABLE) + place)
-        label = toxic[seen // _TABLE]
-        bad = np.bincount(seen[label] % _TABLE, minlength=_TABLE)
-        good = np.bincount(seen[~label] % _TABLE, minlength=_TABLE)
+    seen_in = np.zeros((2, N_INPUTS, _TABLE), np.int32)
+    for part in parts_of(texts, 1 << 20):
+        words, label = split_words(texts[part], plain=True), toxic[part]
+        text = words.text
+        for row, (owner, place) in enumerate(_units(words, np.arange(len(words.hash)))):
+            seen = np.unique(text[owner] * np.int64(_TABLE) + place)
+            np.add.at(seen_in, (label[seen // _TABLE].astype(np.int64), row, seen % _TABLE), 1)
+    out = np.zeros((N_INPUTS, _TABLE), np.float32)
+    for row, (good, bad) in enumerate(zip(*seen_in)):
         odds = np.log((bad + 0.5) / (n[1] + 1)) - np.log((good + 0.5) / (n[0] + 1))
         # Units of one or two texts say little; their odds are drawn towards zero.
         out[row] = np.where(bad + good > 0, odds * (bad + good) / (bad + good + 4), 0) / 4
@@ -224,7 +229,7 @@ def train_toxicity_model(texts: list[str | None], toxic: np.ndarray) -> Toxicity
         half[rng.permutation(np.flatnonzero(toxic == label))[::2]] = True
     parts, held = [], []
     for side in (half, ~half):
-        learn = split_words(pa.array([t for t, s in zip(texts, side) if s], pa.string()), plain=True)
+        learn = pa.array([t for t, s in zip(texts, side) if s], pa.string())
         words = split_words(pa.array([t for t, s in zip(texts, side) if not s], pa.string()), plain=True)
         inputs, label = word_inputs(words, count_evidence(learn, toxic[side])), toxic[~side]
         held.append((words, inputs, label))
@@ -254,8 +259,7 @@ def train_toxicity_model(texts: list[str | None], toxic: np.ndarray) -> Toxicity
         H = np.array([[(weight * z * z).sum() + 1, (weight * z).sum()], [(weight * z).sum(), weight.sum() + 1e-3]])
         move = np.linalg.solve(H, [(off * z).sum() + (a - 1), off.sum()])
         a, b = a - np.clip(move[0], -0.5, 0.5), b - np.clip(move[1], -1, 1)
-    every = split_words(pa.array(texts, pa.string()), plain=True)
-    return ToxicityModel(count_evidence(every, toxic), network, float(max(a, 0.05)), float(b))
+    return ToxicityModel(count_evidence(pa.array(texts, pa.string()), toxic), network, float(max(a, 0.05)), float(b))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 6000,

@@ -56,7 +56,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every byte slice, taken eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
@@ -90,12 +90,17 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def by_parts(judge: Callable[[pa.Array], pa.Array], texts: pa.Array, part_bytes: int = 2 << 20) -> pa.Array:
-    """Apply ``judge`` to slices of about ``part_bytes`` of text, so that its working memory is bounded."""
+def parts_of(texts: pa.Array, part_bytes: int) -> list[slice]:
+    """Cut an array into slices of about ``part_bytes`` of text, so that working memory is bounded."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     cuts = np.flatnonzero(np.diff(ends // part_bytes)) + 1
     bounds = [0, *cuts.tolist(), len(texts)]
-    return pa.concat_arrays([judge(texts[a:b]) for a, b in zip(bounds, bounds[1:])])
+    return [slice(a, b) for a, b in zip(bounds, bounds[1:])]
+
+
+def by_parts(judge: Callable[[pa.Array], pa.Array], texts: pa.Array, part_bytes: int = 2 << 20) -> pa.Array:
+    """Apply ``judge`` to slices of about ``part_bytes`` of text."""
+    return pa.concat_arrays([judge(texts[part]) for part in parts_of(texts, part_bytes)])
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, plain: bool = False) -> Words:
@@ -113,7 +118,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, plain: bool = False) -> Words
     before[bounds[:-1][bounds[:-1] < len(data)]] = False
     after[bounds[1:][bounds[1:] > 0] - 1] = False
     starts, ends = np.flatnonzero(solid & ~before), np.flatnonzero(solid & ~after) + 1
-    return Words(_hash_slices(data, starts, ends), np.searchsorted(starts, bounds), data, starts, ends)
+    return Words(hash_slices(data, starts, ends), np.searchsorted(starts, bounds), data, starts, ends)
 
 
 def count_bytes(data: np.ndarray, bounds: np.ndarray, wanted: bytes | range) -> np.ndarray:

@@ -107,9 +107,9 @@ def secrets_found(spark: SparkSession, tables: str) -> DataFrame:
         return F.size(F.filter("secret_spans", lambda s: s["rank"] == rank)).cast("bigint").alias(f"n_{kind}")
 
     fixed = F.filter("secret_spans", lambda s: s["rank"] < secret_scan.KINDS.index("random"))
-    return found.select("doc_id", *[count(kind) for kind in secret_scan.KINDS],
+    return found.select("doc_id", *[count(kind) for kind in secret_scan.KINDS if kind != "random"],
                         F.sha2(secret_scan.spans_text(fixed), 256).alias("base_sha256"),
-                        secret_scan.spans_text(F.col("secret_spans")).alias("spans"))
+                        secret_scan.spans_text(F.col("secret_spans")).alias("spans"), count("random"))
 
 
 def license_findings(spark: SparkSession, tables: str) -> DataFrame:

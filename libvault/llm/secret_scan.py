@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,33 +15,72 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"(?<![0-9a-f])[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 WORD = r"[A-Za-z][A-Za-z_-]{5,}"
-# Where the words of a path, a compound or a camel-case name meet.
-JOINT = r"[+/_=-]+|(?<=[a-z])(?=[A-Z])"
+# Where the words of a path, a compound or a camel-case name meet, and what is too short to be a key.
+JOINT = r"[+/_=-]+|(?<=[a-z]{3})(?=[A-Z][a-z])|(?<=[a-z]{4})(?=[0-9])"
+SHORT_PART = r"(?<![^ ])[^ ]{1,11}(?![^ ])"
 
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 
 
+_SPAN = "struct<start: int, end: int>"
+_BLOCK = 256
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _before(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all earlier ones joined, from 0: by adding up, or the greatest.
+
+    Higher-order functions copy what they carry along, so a long array is worked out in blocks.
+    """
+    zero, last = F.lit(0), F.greatest(F.floor((F.size(values) - 1) / _BLOCK).cast("int"), F.lit(0))
+    blocks = F.transform(F.sequence(zero, last), lambda j: F.slice(values, j * _BLOCK + 1, _BLOCK))
+
+    def in_blocks(blocks: Column) -> Column:
+        return _bound(F.transform(blocks, lambda b: F.aggregate(b, zero, join)), lambda totals: F.flatten(F.transform(
+            blocks, lambda b, j: _bound(F.aggregate(F.slice(totals, 1, j), zero, join), lambda first: F.transform(
+                b, lambda x, k: F.aggregate(F.slice(b, 1, k), first, join))))))
+
+    return _bound(blocks, in_blocks)
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+
+def _steps(text: Column, pattern: str) -> Column:
+    """All matches of ``pattern`` (``hit``), each with the text since the last one (``gap``)."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit")), 1, F.size(found))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Spans (start, end) of all non-overlapping matches, in code points.
 
     The text between the matches gives their places, since Spark returns only
     the matched text of repeated matches.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"))
-    none = F.array().cast("array<struct<start: int, end: int>>")
+    def spans(steps: Column) -> Column:
+        size = F.transform(steps, lambda x: F.length(x["gap"]) + F.length(x["hit"]))
+        placed = F.arrays_zip(steps.alias("step"), _bound(size, lambda v: _before(v, lambda a, b: a + b)).alias("at"))
+        return F.transform(placed, lambda x: _span(x["at"] + F.length(x["step"]["gap"]),
+                                                   x["at"] + F.length(x["step"]["gap"]) + F.length(x["step"]["hit"])))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.length(x["hit"])
-        return F.struct(end.alias("at"), F.array_append(
-            state["spans"], F.struct(start.alias("start"), end.alias("end"))).alias("spans"))
+    return F.when(text.rlike(pattern), _bound(_steps(text, pattern), spans)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
-    spans = F.aggregate(F.slice(steps, 1, F.size(found)),
-                        F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(none)
+
+def _blanked(text: Column, pattern: str, secret: Callable[[Column], Column] = lambda hit: F.lit(True)) -> Column:
+    """The text with the matches that are secrets turned into spaces, so that all places stay."""
+    parts = F.transform(F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                                     F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit")),
+                        lambda x: F.concat(x["gap"], F.coalesce(F.when(secret(x["hit"]), F.repeat(F.lit(" "), F.length(x["hit"])))
+                                                                .otherwise(x["hit"]), F.lit(""))))
+    return F.when(text.rlike(pattern), F.array_join(parts, "")).otherwise(text)
 
 
 def _of_kind(spans: Column, kind: str) -> Column:
@@ -103,31 +143,38 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
 def secret_spans(text: Column, ratios: list[float], least_ratio: float = 12.0) -> Column:
     """All secrets of a text as an array of (start, rank in ``KINDS``, end), in order.
 
-    Fixed patterns give the first three kinds. ``random`` spans are runs of 16 or
-    more key characters, letters among them, outside the other spans, whose
-    log-likelihood ratio is at least ``least_ratio``. Without a digit, a run may be
-    a path or a name made of words, so the pairs where words would meet do not
-    count for it. A null text has none.
+    Fixed patterns give the first three kinds. ``random`` spans are runs of 16 or more key
+    characters, letters among them, outside the other spans, whose log-likelihood ratio is
+    at least ``least_ratio``. A run may be a path or a name made of words, so only its parts
+    of 12 or more characters between places where words would meet count. A null text has none.
     """
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    long_enough = F.transform(F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(2)), lambda v: F.length(v) >= 6)
-    assigned = F.when(F.exists(long_enough, lambda x: x), F.transform(
-        F.filter(F.arrays_zip(_matches(text, ASSIGNED).alias("span"), long_enough.alias("long")),
-                 lambda x: x["long"]), lambda x: x["span"])).otherwise(
-        F.array().cast("array<struct<start: int, end: int>>"))
-    fixed = F.concat(_of_kind(assigned, "assign"), _of_kind(_matches(text, ACCESS_KEY), "access"),
-                     _of_kind(_matches(text, HEX_RUN), "hex"))
+    def assigned(text: Column) -> Column:
+        values = F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(2))
+        spans = F.arrays_zip(_matches(text, ASSIGNED).alias("span"), values.alias("value"))
+        return F.when(text.rlike(ASSIGNED), F.transform(F.filter(spans, lambda x: F.length(x["value"]) >= 6),
+                                                        lambda x: x["span"])).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+    def unusual(value: Column) -> Column:
+        judged = F.regexp_replace(F.regexp_replace(value, JOINT, " "), SHORT_PART, "")
+        return judged.rlike("[A-Za-z]") & (log_ratio(judged, ratios) >= F.lit(least_ratio))
+
+    def random(text: Column) -> Column:
+        values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+        spans = F.arrays_zip(_matches(text, CANDIDATE).alias("span"), values.alias("value"))
+        return F.when(text.rlike(CANDIDATE), F.transform(F.filter(spans, lambda x: unusual(x["value"])),
+                                                         lambda x: x["span"])).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
-    def unusual(span: Column) -> Column:
-        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        judged = F.when(value.rlike("[0-9]"), value).otherwise(F.regexp_replace(value, JOINT, " "))
-        return value.rlike("[A-Za-z]") & (log_ratio(judged, ratios) >= F.lit(least_ratio))
+    def every(text: Column) -> Column:
+        def long_value(hit: Column) -> Column:
+            return F.length(F.regexp_extract(hit, ASSIGNED, 2)) >= 6
 
-    def free(fixed_spans: Column, span: Column) -> Column:
-        return ~F.exists(fixed_spans, lambda f: (f["start"] < span["end"]) & (span["start"] < f["end"]))
+        rest = _blanked(_blanked(text, ASSIGNED, long_value), ACCESS_KEY)
+        return F.array_sort(F.concat(
+            _of_kind(assigned(text), "assign"), _of_kind(_matches(text, ACCESS_KEY), "access"),
+            _of_kind(_matches(text, HEX_RUN), "hex"),
+            _of_kind(_bound(rest, lambda r: _bound(_blanked(r, HEX_RUN), random)), "random")))
 
-    random = F.filter(_matches(text, CANDIDATE), lambda s: free(fixed, s) & unusual(s))
-    return F.array_sort(F.concat(fixed, _of_kind(random, "random")))
+    return _bound(F.coalesce(text.cast("string"), F.lit("")), every)
 
 
 def scan_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFrame:
@@ -150,14 +197,18 @@ def spans_text(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span replaced by ``mark``; overlapping spans give one mark."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        parts = F.when(s["start"] >= state["at"], F.concat(state["parts"], F.array(gap, F.lit(mark)))
-                       ).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.alias("parts"))
-
-    rest = F.aggregate(spans, start, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    def joined(cut: Callable[[Column, Column], Column]) -> Column:
+        ends = F.transform(spans, lambda s: s["end"])
+        reached = F.arrays_zip(spans.alias("span"), _bound(ends, lambda v: _before(v, lambda a, b: F.greatest(a, b))).alias("at"))
+        gaps = F.filter(reached, lambda x: x["span"]["start"] >= x["at"])
+        return F.concat(F.array_join(F.transform(gaps, lambda x: F.concat(
+            cut(x["at"], x["span"]["start"] - x["at"]), F.lit(mark))), ""), cut(F.array_max(ends), F.length(text) - F.array_max(ends)))
+
+    def characters(chars: Column, start: Column, size: Column) -> Column:
+        places = F.sequence(start, start + size - 1)
+        return F.when(size > 0, F.array_join(F.transform(places, lambda i: F.get(chars, i)), "")).otherwise("")
+
+    # Finding a place in a text takes time by its distance; with many spans the text is split once instead.
+    few = joined(lambda start, size: F.substring(text, start + 1, size))
+    many = _bound(F.split(text, ""), lambda chars: joined(lambda start, size: characters(chars, start, size)))
+    return F.when(F.size(spans) > 100, many).when(F.size(spans) > 0, few).otherwise(text)

@@ -135,4 +135,5 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
                 .groupBy("doc_id").count().filter("count > 1").select("doc_id"))
     single = docs.join(later.unionByName(repeated), "doc_id", "left_anti")
     one_of_many = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.select(*docs.columns).unionByName(one_of_many.select(*docs.columns))
+    names = [f"`{name.replace('`', '``')}`" for name in docs.columns]
+    return single.select(*names).unionByName(one_of_many.select(*names))

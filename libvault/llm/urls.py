@@ -110,7 +110,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], outcomes: DataFrame,
 
     The longest rule that fits decides. Without one, the address is blocked if its
     host's share of bad pages is above ``most_bad`` with nine tenths certainty.
-    Returns ``page_id``, ``host``, ``path``, ``rule``, ``lower`` and ``verdict``. Null and
+    Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``lower``. Null and
     malformed addresses share the empty host; repeated rows are judged alike.
     """
     parts = pages.select("page_id", url_host(F.col("url").cast("string")).alias("host"),
@@ -122,7 +122,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], outcomes: DataFrame,
     return (parts.join(reputation, "host")
             .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
             .withColumn("verdict", verdict)
-            .select("page_id", "host", "path", "rule", "lower", "verdict"))
+            .select("page_id", "host", "path", "rule", "verdict", "lower"))
 
 
 def _longest_piece(pieces: Column) -> Column:

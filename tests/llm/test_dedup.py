@@ -90,3 +90,9 @@ def test_empty_tables(make_docs):
     assert near_duplicate_groups(make_docs([])).count() == 0
     assert remove_repeated_passages(make_docs([])).count() == 0
     assert keep_one_per_group(make_docs([])).count() == 0
+
+
+def test_column_names_with_dots_are_kept(make_docs):
+    docs = make_docs([(1, "a b c"), (2, "a b c"), (3, "x y z")]).withColumnRenamed("source", "meta.url")
+    kept = keep_one_per_group(docs, shingle_words=3, max_bits=3)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]

@@ -16,6 +16,7 @@ from libvault.session import saved, ship_package
 
 _LEAD = 64
 _PARTIAL = "d1 bigint, d2 bigint, p1 bigint, p2 bigint, depth bigint, words bigint, conv_id bigint, n_convs bigint"
+_ENDS = pa.schema([("d1", pa.int64()), ("d2", pa.int64()), ("ends_sha256", pa.string())])
 _SUMS = "d1 bigint, d2 bigint, n_leaves bigint, saved_tokens bigint"
 
 
@@ -117,10 +118,13 @@ class _Shard:
 
 def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SHA-256 of each group's comma-joined ids; rows come sorted, so one state is kept at a time."""
-    key, state = None, None
+    key, state = None, hashlib.sha256()
+    done: list[tuple] = []
 
-    def row(key, state) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"d1": [key[0]], "d2": [key[1]], "ends_sha256": [state.hexdigest()]})
+    def rows() -> pa.RecordBatch:
+        out = pa.RecordBatch.from_pylist([{"d1": a, "d2": b, "ends_sha256": text} for a, b, text in done], _ENDS)
+        done.clear()
+        return out
 
     for batch in batches:
         if not batch.num_rows:
@@ -129,15 +133,17 @@ def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero((d[1:] != d[:-1]).any(1)) + 1
         ids = batch["conv_id"].to_pylist()
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
-            text = ",".join(map(str, ids[a:b])).encode()
-            if tuple(d[a]) == key:
+            text, own = ",".join(map(str, ids[a:b])).encode(), tuple(d[a].tolist())
+            if own == key:
                 state.update(b"," + text)
                 continue
             if key is not None:
-                yield row(key, state)
-            key, state = tuple(d[a].tolist()), hashlib.sha256(text)
+                done.append((*key, state.hexdigest()))
+            key, state = own, hashlib.sha256(text)
+        yield rows()
     if key is not None:
-        yield row(key, state)
+        done.append((*key, state.hexdigest()))
+        yield rows()
 
 
 def _numbered_turns(turns: DataFrame) -> DataFrame:

@@ -49,3 +49,8 @@ def library_broadcasts(df):
 
 def test_snapshot_diff_shuffles_library_rows(manifests):
     assert library_broadcasts(snapshot_diff(manifests)) == []
+
+
+def test_cluster_library_diff_shuffles_library_rows(spark, manifests, clusters, docs):
+    requests = saved(spark.createDataFrame([(1, NOON, "c", "c", "2026-11-01")], SCHEMAS["restore_requests"]), "requests")
+    assert library_broadcasts(cluster_library_diff(requests, manifests, clusters, docs)) == []

@@ -54,3 +54,8 @@ def test_snapshot_diff_shuffles_library_rows(manifests):
 def test_cluster_library_diff_shuffles_library_rows(spark, manifests, clusters, docs):
     requests = saved(spark.createDataFrame([(1, NOON, "c", "c", "2026-11-01")], SCHEMAS["restore_requests"]), "requests")
     assert library_broadcasts(cluster_library_diff(requests, manifests, clusters, docs)) == []
+
+
+def test_install_preflight_shuffles_library_rows(spark, clusters, docs):
+    specs = saved(spark.createDataFrame([(1, NOON, "c", 0, "pypi", "a")], SCHEMAS["manual_specs"]), "specs")
+    assert library_broadcasts(install_preflight(specs, clusters, docs)) == []

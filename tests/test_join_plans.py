@@ -59,3 +59,7 @@ def test_cluster_library_diff_shuffles_library_rows(spark, manifests, clusters,
 def test_install_preflight_shuffles_library_rows(spark, clusters, docs):
     specs = saved(spark.createDataFrame([(1, NOON, "c", 0, "pypi", "a")], SCHEMAS["manual_specs"]), "specs")
     assert library_broadcasts(install_preflight(specs, clusters, docs)) == []
+
+
+def test_cluster_library_groups_shuffles_library_sets(docs):
+    assert library_broadcasts(sets.cluster_library_groups(docs)) == []

@@ -63,3 +63,7 @@ def test_install_preflight_shuffles_library_rows(spark, clusters, docs):
 
 def test_cluster_library_groups_shuffles_library_sets(docs):
     assert library_broadcasts(sets.cluster_library_groups(docs)) == []
+
+
+def test_frequent_library_sets_shuffles_library_rows(docs):
+    assert library_broadcasts(sets.frequent_library_sets(docs)) == []

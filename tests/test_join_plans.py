@@ -67,3 +67,7 @@ def test_cluster_library_groups_shuffles_library_sets(docs):
 
 def test_frequent_library_sets_shuffles_library_rows(docs):
     assert library_broadcasts(sets.frequent_library_sets(docs)) == []
+
+
+def test_similar_cluster_pairs_shuffles_library_sets(docs):
+    assert library_broadcasts(sets.similar_cluster_pairs(docs)) == []

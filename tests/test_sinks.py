@@ -11,7 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from libvault.operators import audit
-from libvault.sources.artifacts import copy_artifacts
+from libvault.sources.artifacts import copy_artifacts, copy_one
 from libvault.sources.manifests import manifest_rows, read_manifests, write_manifests
 from libvault.sources.tables import read_table
 from tests.conftest import data_dir
@@ -66,6 +66,32 @@ def _write(path, data):
         f.write(data)
 
 
+def test_a_file_for_many_backups_is_stored_once(spark, scratch):
+    uri_map = {"dbfs:/": f"{scratch}/"}
+    _write(f"{scratch}/l/a.jar", b"alpha" * 1000)
+    days = [f"dbfs:/backup/T/2024-01-0{d}/a.jar" for d in range(1, 6)] + ["dbfs:/backup/../a.jar"]
+    plan = spark.createDataFrame([(d, 0, "dbfs:/l/a.jar", d) for d in days],
+                                 "manifest_path string, pos int, src string, dst string")
+    for attempt in range(2):
+        out = {r.dst: r for r in copy_artifacts(plan, uri_map, f"{scratch}/outcomes").collect()}
+        assert len(out) == len(days) and out[days[-1]].outcome == "failed"
+        assert all((out[d].outcome, out[d].bytes) == ("copied", 5000) for d in days[:-1])
+        paths = [scratch + d[len("dbfs:"):] for d in days[:-1]]
+        assert all(open(p, "rb").read() == b"alpha" * 1000 for p in paths)
+        assert len({os.stat(p).st_ino for p in paths}) == 1
+        assert os.stat(paths[0]).st_ino != os.stat(f"{scratch}/l/a.jar").st_ino
+        assert all(os.listdir(os.path.dirname(p)) == ["a.jar"] for p in paths)
+
+
+def test_linking_again_leaves_no_temporary_file(scratch):
+    uri_map = {"dbfs:/": f"{scratch}/"}
+    _write(f"{scratch}/a.jar", b"alpha")
+    assert copy_one("dbfs:/a.jar", "dbfs:/b/1.jar", uri_map)[0] == "copied"
+    for attempt in range(2):
+        assert copy_one("dbfs:/a.jar", "dbfs:/b/2.jar", uri_map, "dbfs:/b/1.jar") == ("copied", 5, None)
+    assert sorted(os.listdir(f"{scratch}/b")) == ["1.jar", "2.jar"]
+
+
 def test_copy_artifacts_outcomes_and_bytes(spark, scratch):
     src_root = f"{scratch}/src"
     dst_root = f"{scratch}/dst"

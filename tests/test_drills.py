@@ -8,6 +8,7 @@ import uuid
 import pytest
 
 from libvault.plans.drill import compare_states, export_rerun, export_restore_drill
+from libvault.plans.export import export_snapshot
 from libvault.sources.exact_files import open_folder, read_files
 from libvault.sources.tables import SCHEMAS
 
@@ -37,6 +38,15 @@ def fleet(spark, scratch):
             spark.createDataFrame([(v, 1, None, at) for v in sorted(listed)], SCHEMAS["storage_objects"])), uri_map
 
 
+def test_export_stores_a_file_of_several_clusters_once(spark, scratch, fleet):
+    tables, uri_map = fleet
+    out = export_snapshot(*tables, root="dbfs:/backups", uri_map=uri_map, work=f"{scratch}/work", run_date="2024-01-02")
+    copies = [uri_map["dbfs:/"] + r.dst[len("dbfs:/"):] for r in out.collect()
+              if r.src == "dbfs:/x/a.jar" and r.outcome == "copied"]
+    assert len(copies) == 2 and all(open(c).read() == "dbfs:/x/a.jar" for c in copies)
+    assert len({os.stat(c).st_ino for c in copies}) == 1
+
+
 def test_shared_folders_and_lost_copies_are_not_recovered(spark, scratch, fleet):
     tables, uri_map = fleet
     names = [f"drill_{kind}_{uuid.uuid4().hex[:8]}" for kind in ("export", "import")]

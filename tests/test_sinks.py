@@ -36,6 +36,21 @@ def test_manifests_same_day_rerun_replaces_only_its_folder(spark, scratch):
     assert back[("b_x", day)].n_libraries == 1
 
 
+def test_manifests_are_written_by_tasks_under_any_folder_name(spark, scratch):
+    day = dt.date(2024, 1, 2)
+    names = ["a:b", "x=y%", "[q]", "it's", "é ü", "a/b", "..", "t\tb", "^?*", " sp ", "{n}", "back\\slash", 'q"h#', "007"]
+    docs = spark.createDataFrame([(str(i), n, _doc(1), day, n) for i, n in enumerate(names)], DOC_SCHEMA)
+    write_manifests(docs, f"{scratch}/new")
+    docs.write.partitionBy("snapshot_date", "cluster_dir").json(f"{scratch}/begun")
+    write_manifests(docs, f"{scratch}/begun")
+    for table in ("new", "begun"):
+        back = read_manifests(spark, f"{scratch}/{table}").collect()
+        assert sorted((r.cluster_name, r.cluster_dir) for r in back) == sorted((n, n) for n in names)
+    folders = [sorted(os.listdir(f"{scratch}/{t}/snapshot_date=2024-01-02")) for t in ("new", "begun")]
+    assert folders[0] == folders[1]
+    assert {n for _, _, files in os.walk(f"{scratch}/new") for n in files} == {"manifest.json"}
+
+
 def test_write_read_manifests_round_trip(spark, scratch):
     manifests = read_table(spark, data_dir("sf0.001"), "backup_manifests")
     write_manifests(manifests, scratch)

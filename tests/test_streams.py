@@ -60,6 +60,31 @@ def test_progress_streams_equal_batch_after_restart(spark, scratch):
     assert versions.count() == versions.select(*cols).distinct().count()
 
 
+def test_poll_streams_follow_polls_that_move_without_python_per_key(spark, scratch):
+    """Made-up polls: copies received earlier arrive later, and name another rollout and minute."""
+    import datetime as dt
+
+    def at(minute):
+        return dt.datetime(2024, 1, 1, 12, minute)
+
+    runs = {"m": lambda polls, work: run_minute_stream(spark, polls, work)}
+    batches = [[(1, 7, "c", at(1), at(9), ["FAILED"]), (2, 7, "c", at(2), at(9), ["INSTALLED", "x"])],
+               [(1, 8, "d", at(3), at(8), ["FAILED", "PENDING"])],
+               [(1, 7, "c", at(1), at(7), ["FAILED"]), (3, 9, "e", at(1), at(1), None)]]
+    seen = []
+    for batch in batches:
+        seen += batch
+        _publish(spark.createDataFrame(batch, SCHEMAS["install_polls"]), scratch)
+        polls = spark.createDataFrame(seen, SCHEMAS["install_polls"])
+        wanted = {"m": progress.progress_per_minute(polls)}
+        for name, run in runs.items():
+            got = run(stream_parquet(spark, f"{scratch}/in", SCHEMAS["install_polls"]), f"{scratch}/{name}")
+            assert _rows(got, wanted[name].columns) == _rows(wanted[name], wanted[name].columns)
+    for name in runs:
+        steps = spark.read.format("state-metadata").load(f"{scratch}/{name}/checkpoint").select("operatorName").distinct()
+        assert [r[0] for r in steps.collect()] == ["stateStoreSave"]
+
+
 def test_inventory_stream_keeps_newest_fetch(spark, scratch):
     docs = read_table(spark, data_dir("sf0.001"), "library_status_docs")
     for chunk in _chunks(docs, ["ingested_at", "fetch_id"], 3, reverse=True):

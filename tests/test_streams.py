@@ -69,6 +69,7 @@ def test_poll_streams_follow_polls_that_move_without_python_per_key(spark, scrat
 
     baselines = spark.createDataFrame([], SCHEMAS["poll_baselines"])
     runs = {"p": lambda polls, work: run_progress_stream(spark, polls, baselines, work),
+            "a": lambda polls, work: run_alert_stream(spark, polls, work),
             "m": lambda polls, work: run_minute_stream(spark, polls, work)}
     batches = [[(1, 7, "c", at(1), at(9), ["FAILED"]), (2, 7, "c", at(2), at(9), ["INSTALLED", "x"])],
                [(1, 8, "d", at(3), at(8), ["FAILED", "PENDING"])],
@@ -78,7 +79,8 @@ def test_poll_streams_follow_polls_that_move_without_python_per_key(spark, scrat
         seen += batch
         _publish(spark.createDataFrame(batch, SCHEMAS["install_polls"]), scratch)
         polls = spark.createDataFrame(seen, SCHEMAS["install_polls"])
-        wanted = {"p": progress.install_completion(polls, baselines), "m": progress.progress_per_minute(polls)}
+        wanted = {"p": progress.install_completion(polls, baselines), "a": progress.rollout_alerts(polls),
+                  "m": progress.progress_per_minute(polls)}
         for name, run in runs.items():
             got = run(stream_parquet(spark, f"{scratch}/in", SCHEMAS["install_polls"]), f"{scratch}/{name}")
             assert _rows(got, wanted[name].columns) == _rows(wanted[name], wanted[name].columns)

@@ -32,8 +32,8 @@ def clusters(spark):
     return saved(spark.createDataFrame([("c1", "c", "RUNNING", NOON)], SCHEMAS["compute_clusters"]), "clusters")
 
 
-def library_broadcasts(df):
-    """Broadcasts in the planned query whose rows hold a library's value or a set of items."""
+def broadcast_columns(df):
+    """The columns of all broadcasts in the planned query."""
     plan = df._jdf.queryExecution().sparkPlan()
     found, todo = [], [plan]
     while todo:
@@ -41,24 +41,31 @@ def library_broadcasts(df):
         children = [node.children().apply(i) for i in range(node.children().size())]
         if node.nodeName() == "BroadcastHashJoin":
             side = children[0 if node.buildSide().toString() == "BuildLeft" else 1]
-            columns = [side.output().apply(i).name() for i in range(side.output().size())]
-            found += [c for c in columns if c in ("lib_value", "value", "item", "items", "ia", "ib")]
+            found += [side.output().apply(i).name() for i in range(side.output().size())]
         todo += children
     return found
 
 
+def library_broadcasts(df):
+    """Broadcasts in the planned query whose rows hold a library's value or a set of items."""
+    return [c for c in broadcast_columns(df) if c in ("lib_value", "value", "item", "items", "ia", "ib")]
+
+
 def test_snapshot_diff_shuffles_library_rows(manifests):
     assert library_broadcasts(snapshot_diff(manifests)) == []
 
 
 def test_cluster_library_diff_shuffles_library_rows(spark, manifests, clusters, docs):
     requests = saved(spark.createDataFrame([(1, NOON, "c", "c", "2026-11-01")], SCHEMAS["restore_requests"]), "requests")
-    assert library_broadcasts(cluster_library_diff(requests, manifests, clusters, docs)) == []
+    diff = cluster_library_diff(requests, manifests, clusters, docs)
+    assert library_broadcasts(diff) == []
 
 
 def test_install_preflight_shuffles_library_rows(spark, clusters, docs):
     specs = saved(spark.createDataFrame([(1, NOON, "c", 0, "pypi", "a")], SCHEMAS["manual_specs"]), "specs")
-    assert library_broadcasts(install_preflight(specs, clusters, docs)) == []
+    found = install_preflight(specs, clusters, docs)
+    assert library_broadcasts(found) == []
+    assert set(broadcast_columns(found)) <= {"fetch_id"}
 
 
 def test_cluster_library_groups_shuffles_library_sets(docs):

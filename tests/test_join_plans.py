@@ -59,6 +59,7 @@ def test_cluster_library_diff_shuffles_library_rows(spark, manifests, clusters,
     requests = saved(spark.createDataFrame([(1, NOON, "c", "c", "2026-11-01")], SCHEMAS["restore_requests"]), "requests")
     diff = cluster_library_diff(requests, manifests, clusters, docs)
     assert library_broadcasts(diff) == []
+    assert set(broadcast_columns(diff)) <= {"fetch_id"}
 
 
 def test_install_preflight_shuffles_library_rows(spark, clusters, docs):

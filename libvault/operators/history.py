@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from libvault.functions.docs import is_valid_json
 from libvault.operators.common import with_sequence
-from libvault.session import materialize, path_exists, saved
+from libvault.session import materialize, path_exists, saved, shuffle_joined
 from libvault.sources.status_docs import flatten_statuses
 
 KEY = ["cluster_id", "lib_type", "lib_value"]
@@ -32,7 +32,7 @@ FETCH_LOG_SCHEMA = "fetch_id bigint, cluster_id string, fetched_at timestamp, pa
 def _ranked_within(df: DataFrame, group: list[str], order: str, name: str) -> DataFrame:
     g = with_sequence(df, group + [order], "_g")
     base = g.groupBy(*group).agg(F.min("_g").alias("_g0"))
-    return g.join(base, group).withColumn(name, F.col("_g") - F.col("_g0")).drop("_g", "_g0")
+    return g.join(shuffle_joined(base), group).withColumn(name, F.col("_g") - F.col("_g0")).drop("_g", "_g0")
 
 
 def library_presence_history(docs: DataFrame) -> DataFrame:
@@ -42,23 +42,23 @@ def library_presence_history(docs: DataFrame) -> DataFrame:
     fetches = with_sequence(valid.select("cluster_id", "fetched_at", "fetch_id"),
                             ["cluster_id", "fetched_at", "fetch_id"], "g")
     bounds = fetches.groupBy("cluster_id").agg(F.min("g").alias("g0"), F.max("g").alias("g1"))
-    fetches = fetches.join(bounds, "cluster_id").select(
+    fetches = fetches.join(shuffle_joined(bounds), "cluster_id").select(
         "cluster_id", "fetch_id", "fetched_at", (F.col("g") - F.col("g0")).alias("s"),
         (F.col("g1") - F.col("g0")).alias("last_s"))
     items = (flatten_statuses(valid.select("fetch_id", "payload"))
              .filter(F.col("lib_type").isNotNull())
              .select("fetch_id", "lib_type", "lib_value").distinct())
-    pres = items.join(fetches.select("fetch_id", "cluster_id", "s", "fetched_at"), "fetch_id")
+    pres = items.join(shuffle_joined(fetches.select("fetch_id", "cluster_id", "s", "fetched_at")), "fetch_id")
     pres = pres.select(*KEY, "s", "fetched_at")
     shifted_up = pres.select(*KEY, (F.col("s") + 1).alias("s"))
     shifted_down = pres.select(*KEY, (F.col("s") - 1).alias("s"))
-    starts = pres.join(shifted_up, KEY + ["s"], "left_anti")
-    ends = pres.join(shifted_down, KEY + ["s"], "left_anti").select(*KEY, F.col("s").alias("e"))
+    starts = pres.join(shuffle_joined(shifted_up), KEY + ["s"], "left_anti")
+    ends = pres.join(shuffle_joined(shifted_down), KEY + ["s"], "left_anti").select(*KEY, F.col("s").alias("e"))
     starts = _ranked_within(starts, KEY, "s", "k")
     ends = _ranked_within(ends, KEY, "e", "k")
-    runs = starts.join(ends, KEY + ["k"])
+    runs = starts.join(shuffle_joined(ends), KEY + ["k"])
     after = fetches.select("cluster_id", F.col("s").alias("next_s"), F.col("fetched_at").alias("valid_to"))
-    runs = runs.withColumn("next_s", F.col("e") + 1).join(after, ["cluster_id", "next_s"], "left")
+    runs = runs.withColumn("next_s", F.col("e") + 1).join(shuffle_joined(after), ["cluster_id", "next_s"], "left")
     return runs.select(*KEY, F.col("fetched_at").alias("valid_from"), "valid_to",
                        (F.col("e") - F.col("s") + 1).alias("n_fetches"))
 

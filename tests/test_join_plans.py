@@ -6,6 +6,7 @@ import pytest
 
 from libvault.operators import sets
 from libvault.operators.backup import snapshot_diff
+from libvault.operators.history import library_presence_history
 from libvault.operators.recovery import install_preflight
 from libvault.operators.restore import cluster_library_diff
 from libvault.session import saved
@@ -69,6 +70,10 @@ def test_install_preflight_shuffles_library_rows(spark, clusters, docs):
     assert set(broadcast_columns(found)) <= {"fetch_id"}
 
 
+def test_presence_history_broadcasts_only_partition_offsets(docs):
+    assert set(broadcast_columns(library_presence_history(docs))) <= {"_part", "_off"}
+
+
 def test_cluster_library_groups_shuffles_library_sets(docs):
     assert library_broadcasts(sets.cluster_library_groups(docs)) == []
 

@@ -9,6 +9,7 @@ from libvault.operators.backup import snapshot_diff
 from libvault.operators.history import library_presence_history
 from libvault.operators.recovery import install_preflight
 from libvault.operators.restore import cluster_library_diff
+from libvault.plans.restore import polls_of
 from libvault.session import saved
 from libvault.sources.tables import SCHEMAS
 
@@ -84,3 +85,17 @@ def test_frequent_library_sets_shuffles_library_rows(docs):
 
 def test_similar_cluster_pairs_shuffles_library_sets(docs):
     assert library_broadcasts(sets.similar_cluster_pairs(docs)) == []
+
+
+def test_polls_are_not_sorted_to_find_those_of_requests(spark):
+    polls = saved(spark.createDataFrame([(1, 7, "c1", NOON, NOON, ["INSTALLED"]), (2, 8, "c1", NOON, NOON, None)],
+                                        SCHEMAS["install_polls"]), "polls")
+    requests = spark.createDataFrame([(7,), (7,), (None,)], "request_id bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # As if both tables were large.
+    try:
+        found = polls_of(requests, polls)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+        assert [r.poll_id for r in found.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
